@@ -1,0 +1,61 @@
+"""Top addresses by failed logins with a mergeable frequent-items summary.
+
+Each partition keeps a Misra-Gries summary of at most ``capacity`` counters
+while it streams its Arrow batches, so task memory is bounded whatever the
+number of distinct addresses.  A summary under-counts any address by at most
+(rows in the partition) / (capacity + 1); summaries are added up by address
+across partitions (a small shuffle of at most capacity rows per partition),
+so every estimate is within N / (capacity + 1) of the true count, N being
+all failure rows.  With the default capacity that is under 0.05% of N.
+"""
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seclog import schemas as S
+
+DEFAULT_CAPACITY = 2047
+
+
+def _summaries(capacity: int):
+    """Per-partition Misra-Gries summarizer for ``mapInPandas``.
+
+    After each batch the summary keeps at most ``capacity`` counters: when it
+    holds more, the (capacity+1)-th largest count is subtracted from all and
+    counters that fall to zero or below are dropped.  The function is
+    self-contained so it is shipped to Python workers by value.
+    """
+
+    def summarize(batches):
+        summary = None
+        for batch in batches:
+            counts = batch["key"].value_counts(dropna=False)
+            summary = counts if summary is None else summary.add(counts, fill_value=0)
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        if summary is not None and len(summary):
+            yield pd.DataFrame({"key": summary.index.astype(object), "estimate": summary.values.astype("int64")})
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, key: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """(key, estimate) for every key kept by some partition's summary."""
+    partial = df.select(F.col(key).alias("key")).mapInPandas(
+        _summaries(capacity), "key string, estimate long"
+    )
+    return partial.groupBy("key").agg(F.sum("estimate").alias("estimate"))
+
+
+def approx_top_failure_ips(auth: DataFrame, k: int = 20, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """At most ``k`` addresses with the most failed logins, with estimated counts."""
+    failures = auth.where(F.col("action") == F.lit(S.FAILED_LOGIN))
+    return (
+        frequent_items(failures, "source_ip", capacity)
+        .select(F.col("key").alias("source_ip"), F.col("estimate").alias("failed_estimate"))
+        .orderBy(F.desc("failed_estimate"), "source_ip")
+        .limit(k)
+    )
