@@ -45,7 +45,7 @@ def read_back_lines(spark: SparkSession, out_dir: str, names: list[str] | None =
     names = names or [TRAFFIC_TIMELINE, SSH_ATTACKS, WEB_ATTACKS]
     frames = []
     for name in names:
-        files = spark.read.option("wholetext", "true").text(f"{out_dir.rstrip('/')}/{name}").select(
+        files = spark.read.text(f"{out_dir.rstrip('/')}/{name}", wholetext=True).select(
             F.lit(name).alias("dataset"), F.col("_metadata.file_name").alias("file"), "value"
         )
         frames.append(files)
