@@ -56,8 +56,18 @@ def audit_failures(
     ``threshold`` unless the risk is LOW; ``ambiguous`` marks both holding.
     The count includes failures against non-employees.
     """
+    return triage_pairs(_failure_pairs(attempts), directory, threshold, on_conflict)
+
+
+def triage_pairs(
+    pairs: DataFrame,
+    directory: DataFrame,
+    threshold: int = BRUTE_FORCE_THRESHOLD,
+    on_conflict: str = "critical",
+) -> DataFrame:
+    """``audit_failures`` from failure counts per (ip, user) in column ``n``."""
     emp = directory.select(F.col("username").alias("user"), "approved_ip")
-    looked_up = _failure_pairs(attempts).join(emp, "user", "left")
+    looked_up = pairs.join(emp, "user", "left")
     is_emp = F.col("approved_ip").isNotNull()
     per_ip = looked_up.groupBy("ip").agg(
         F.sum("n").alias("failed_count"),

@@ -66,6 +66,24 @@ def failure_summary(auth: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD, use
     )
 
 
+def brute_force_from_pairs(pairs: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD) -> DataFrame:
+    """``brute_force`` from failure counts per (source_ip, target_user).
+
+    ``pairs`` has columns n, first and last per pair, as an incremental job
+    keeps them; the result is the same as from the events themselves.
+    """
+    return (
+        pairs.groupBy("source_ip")
+        .agg(
+            F.sum("n").alias("failed_attempts"),
+            F.min("first").alias("attack_start"),
+            F.max("last").alias("attack_end"),
+            sorted_join(F.collect_list("target_user"), ",").alias("targeted_users"),
+        )
+        .where(F.col("failed_attempts") > threshold)
+    )
+
+
 def brute_force(auth: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD) -> DataFrame:
     """Addresses with more than ``threshold`` failed logins over all history."""
     return failure_summary(auth, threshold).orderBy(F.desc("failed_attempts"), "source_ip")
