@@ -11,6 +11,7 @@ eligible before.  Only addresses touched by the batch are looked up.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seclog import schemas as S
 from seclog.operators.detect import BRUTE_FORCE_THRESHOLD
@@ -18,6 +19,23 @@ from seclog.operators.parse import DEFAULT_YEAR, auth_events
 from seclog.streaming.common import BATCH, latest, line_stream, read_batches, run_available, write_batch
 
 
+_TOTALS = T.StructType(
+    [
+        T.StructField("source_ip", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("first", T.TimestampNTZType()),
+        T.StructField("last", T.TimestampNTZType()),
+    ]
+)
+_ALERTS = T.StructType(
+    [
+        T.StructField("source_ip", T.StringType()),
+        T.StructField("success_time", T.TimestampNTZType()),
+        T.StructField("target_user", T.StringType()),
+    ]
+)
+
+
 def _eligible(time_col, n, first, threshold):
     return (F.col(n) > threshold) & (F.col(time_col) >= F.col(first))
 
@@ -33,9 +51,9 @@ class CompromiseAlerts:
         self.alerts_path = f"{root}/alerts"
         self.checkpoint = f"{root}/checkpoint"
 
-    def _totals(self, before: int | None = None) -> DataFrame | None:
-        df = read_batches(self.spark, self.failures_path, before)
-        return None if df is None else latest(df, ["source_ip"])
+    def _totals(self, before: int | None = None) -> DataFrame:
+        df = read_batches(self.spark, self.failures_path, before, schema=_TOTALS)
+        return latest(df, ["source_ip"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -49,10 +67,7 @@ class CompromiseAlerts:
         successes = events.where(F.col("action") == S.SUCCESSFUL_LOGIN).select(
             "source_ip", F.col("timestamp").alias("success_time"), "target_user"
         )
-        prior = self._totals(before=batch_id)
-        if prior is None:
-            prior = spark.createDataFrame([], "source_ip string, n bigint, first timestamp_ntz, last timestamp_ntz")
-        prior = prior.select("source_ip", "n", "first", "last")
+        prior = self._totals(before=batch_id).select("source_ip", "n", "first", "last")
         before = prior.join(fails.select("source_ip"), "source_ip", "left_semi").select(
             "source_ip", F.col("n").alias("pn"), F.col("first").alias("pfirst"), F.col("last").alias("plast")
         )
@@ -90,7 +105,7 @@ class CompromiseAlerts:
 
     def result(self) -> DataFrame:
         """Every alert so far with the address's current failure totals."""
-        alerts = read_batches(self.spark, self.alerts_path).drop(BATCH)
+        alerts = read_batches(self.spark, self.alerts_path, schema=_ALERTS).drop(BATCH)
         totals = self._totals().select(
             "source_ip", F.col("n").alias("failed_count"), F.col("first").alias("first_fail"), F.col("last").alias("last_fail")
         )

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seclog.schemas import RAW_LINES
@@ -46,11 +47,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     )
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All batches written to ``path`` (only those before ``before`` if given)."""
+def read_batches(
+    spark: SparkSession, path: str, before: int | None = None, schema: T.StructType | None = None
+) -> DataFrame | None:
+    """All batches written to ``path`` (only those before ``before`` if given).
+
+    With no batch written yet this is None, or an empty table when ``schema``
+    (the rows' schema without ``batch_id``) is given.
+    """
     df = read_or_none(spark, path)
     if df is None:
-        return None
+        if schema is None:
+            return None
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
     if before is not None:
         df = df.where(F.col(BATCH) < before)
     return df

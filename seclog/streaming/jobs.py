@@ -35,18 +35,16 @@ def _web_events(lines: DataFrame) -> DataFrame:
     return parse.web_events(lines).where(F.col("timestamp").isNotNull())
 
 
-def _run_updates(aggregated: DataFrame, work_dir: str) -> str:
+def _run_updates(aggregated: DataFrame, work_dir: str):
     checkpoint, result = _paths(work_dir)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(updates_sink(result))
     run_available(writer, checkpoint)
-    return result
+    return result, aggregated.schema
 
 
-def _updates(spark: SparkSession, result: str, keys: list[str]) -> DataFrame:
-    df = read_batches(spark, result)
-    if df is None:
-        raise RuntimeError(f"no results under {result}")
-    return latest(df, keys)
+def _updates(spark: SparkSession, result, keys: list[str]) -> DataFrame:
+    path, schema = result
+    return latest(read_batches(spark, path, schema=schema), keys)
 
 
 def run_auth_stats(spark: SparkSession, landing_dir: str, work_dir: str, year: int = YEAR) -> DataFrame:
@@ -134,11 +132,15 @@ def _run_append(rows: DataFrame, work_dir: str) -> str:
     return result
 
 
+def _read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_success_audit(spark: SparkSession, landing_dir: str, work_dir: str, directory: DataFrame) -> DataFrame:
     """Label each successful password login against the allow-list as it arrives."""
     lines = parse.lenient_lines(line_stream(spark, landing_dir).select("line"))
     labelled = audit.audit_successes(parse.login_attempts(lines), directory)
-    return spark.read.parquet(_run_append(labelled, work_dir))
+    return _read_appended(spark, _run_append(labelled, work_dir), labelled.schema)
 
 
 def run_web_attacks(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
@@ -151,4 +153,4 @@ def run_web_attacks(spark: SparkSession, landing_dir: str, work_dir: str) -> Dat
         F.col("url").alias("requested_path"),
         F.col("status").alias("http_status"),
     )
-    return spark.read.parquet(_run_append(rows, work_dir))
+    return _read_appended(spark, _run_append(rows, work_dir), rows.schema)
