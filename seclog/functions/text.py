@@ -38,3 +38,16 @@ def ascii_lower(col: Column | str) -> Column:
 def nonempty(col: Column) -> Column:
     """NULL for an empty string, which is what a failed regexp_extract returns."""
     return F.nullif(col, F.lit(""))
+
+
+def evaluate_once(df, keep, named: dict) -> "DataFrame":
+    """Add columns computed exactly once per row, even under later filters.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    copying their expressions into the predicate, which would run a regex
+    twice per row.  Columns produced by a generator (here ``inline`` of a
+    one-element array) cannot be copied that way, so filters on them stay
+    above this step.
+    """
+    cols = [F.col(c) for c in keep]
+    return df.select(*cols, F.inline(F.array(F.struct(*[e.alias(n) for n, e in named.items()]))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.functions import patterns as P
-from seclog.functions.text import drop_replacement_chars, nonempty, trim_ws
+from seclog.functions.text import drop_replacement_chars, evaluate_once, nonempty, trim_ws
 from seclog.functions.timeparse import syslog_time, web_time
 
 DEFAULT_YEAR = 2026
@@ -59,8 +59,9 @@ def parse_web(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Lines that do not match the access-log shape are dropped.  Fields are
     returned as the matched text; ``keep`` names input columns to carry along.
     """
-    trimmed = lines.select(*_keep(lines, keep), trim_ws("line").alias("_line"))
-    return _web_packed(trimmed.where(F.col("_line").rlike(P.WEB_LINE)), keep)
+    line = trim_ws("line")
+    checked = evaluate_once(lines, keep, {"_line": line, "_ok": line.rlike(P.WEB_LINE)})
+    return _web_packed(checked.where("_ok"), keep)
 
 
 def _web_typed_cols(to_utc: bool) -> list[Column]:
@@ -118,8 +119,9 @@ def parse_syslog_header(lines: DataFrame, year: int = DEFAULT_YEAR, keep: Sequen
     Returns the event time built from the header and ``year`` (NULL when it
     is no real date and time) and the message after the header.
     """
-    trimmed = lines.select(*_keep(lines, keep), trim_ws("line").alias("_line"))
-    return _syslog_packed(trimmed.where(F.col("_line").rlike(P.SYSLOG_SSHD)), keep, year)
+    line = trim_ws("line")
+    checked = evaluate_once(lines, keep, {"_line": line, "_ok": line.rlike(P.SYSLOG_SSHD)})
+    return _syslog_packed(checked.where("_ok"), keep, year)
 
 
 def _match(msg: Column, hint: str, pattern: str) -> Column:
@@ -140,14 +142,15 @@ def _classify(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     The address comes from an accepted password if present, else a failure.
     """
     msg = F.col("message")
-    matched = df.select(
-        *_keep(df, keep),
-        "timestamp",
-        "message",
-        _match(msg, P.FAILED_HINT, P.FAILED).alias("_failed"),
-        _match(msg, P.ACCEPTED_HINT, P.ACCEPTED).alias("_accepted"),
-        _match(msg, P.SESSION_OPENED_HINT, P.SESSION_OPENED).alias("_opened"),
-        _match(msg, P.SESSION_CLOSED_HINT, P.SESSION_CLOSED).alias("_closed"),
+    matched = evaluate_once(
+        df,
+        [*keep, "timestamp", "message"],
+        {
+            "_failed": _match(msg, P.FAILED_HINT, P.FAILED),
+            "_accepted": _match(msg, P.ACCEPTED_HINT, P.ACCEPTED),
+            "_opened": _match(msg, P.SESSION_OPENED_HINT, P.SESSION_OPENED),
+            "_closed": _match(msg, P.SESSION_CLOSED_HINT, P.SESSION_CLOSED),
+        },
     )
     failed, accepted, opened, closed = (F.col(c) for c in ("_failed", "_accepted", "_opened", "_closed"))
     action = (
@@ -227,9 +230,8 @@ def web_line_outcomes(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     line whose time is not valid, and NULL for a line that can be stored.
     Non-matching lines keep NULL fields.
     """
-    flagged = lines.select(*_keep(lines, keep), trim_ws("line").alias("_line")).select(
-        *_keep(lines, keep), "_line", F.col("_line").rlike(P.WEB_LINE).alias("_ok")
-    )
+    line = trim_ws("line")
+    flagged = evaluate_once(lines, keep, {"_line": line, "_ok": line.rlike(P.WEB_LINE)})
     inner = [*keep, "_ok"]
     parsed = _web_packed(
         flagged.select(*_keep(flagged, keep), "_ok", F.when(F.col("_ok"), F.col("_line")).alias("_line")), inner
@@ -246,9 +248,8 @@ def auth_line_outcomes(lines: DataFrame, year: int = DEFAULT_YEAR, keep: Sequenc
     message is of no kind the parser keeps, ``bad_time`` when the header
     names no real time; NULL for a line that can be stored.
     """
-    flagged = lines.select(*_keep(lines, keep), trim_ws("line").alias("_line")).select(
-        *_keep(lines, keep), "_line", F.col("_line").rlike(P.SYSLOG_SSHD).alias("_ok")
-    )
+    line = trim_ws("line")
+    flagged = evaluate_once(lines, keep, {"_line": line, "_ok": line.rlike(P.SYSLOG_SSHD)})
     inner = [*keep, "_ok"]
     headers = _syslog_packed(
         flagged.select(*_keep(flagged, keep), "_ok", F.when(F.col("_ok"), F.col("_line")).alias("_line")),
@@ -300,17 +301,27 @@ def login_attempts(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     followed by `` ssh2``.  ``line`` is returned trimmed.
     """
     line = trim_ws("line")
-    failed = _match(line, P.FAILED_HINT, P.AUDIT_FAILED)
-    accepted = _match(line, P.ACCEPTED_HINT, P.AUDIT_ACCEPTED)
+    trimmed = evaluate_once(lines, keep, {"line": line})
+    text = F.col("line")
+    matched = evaluate_once(
+        trimmed,
+        [*keep, "line"],
+        {
+            "_failed": _match(text, P.FAILED_HINT, P.AUDIT_FAILED),
+            "_accepted": _match(text, P.ACCEPTED_HINT, P.AUDIT_ACCEPTED),
+        },
+    )
 
-    def attempt(m: Column, success: bool) -> Column:
+    def attempt(m: str, success: bool) -> Column:
         return F.struct(
-            _token(m, -4).alias("ip"), _token(m, -6).alias("user"), F.lit(success).alias("success")
+            _token(F.col(m), -4).alias("ip"), _token(F.col(m), -6).alias("user"), F.lit(success).alias("success")
         )
 
-    found = F.filter(F.array(attempt(failed, False), attempt(accepted, True)), lambda a: a["user"].isNotNull())
-    return lines.select(*_keep(lines, keep), line.alias("line"), F.inline(found)).select(
-        *_keep(lines, keep), "ip", "user", "success", "line"
+    found = F.filter(
+        F.array(attempt("_failed", False), attempt("_accepted", True)), lambda a: a["user"].isNotNull()
+    )
+    return matched.select(*_keep(matched, keep), "line", F.inline(found)).select(
+        *_keep(matched, keep), "ip", "user", "success", "line"
     )
 
 

@@ -18,7 +18,7 @@ from seclog.operators import reports
 from seclog.operators.ids import next_ids
 from seclog.plans import export, hunt, ingest, refresh
 from seclog.plans.audit import live_audit as run_live_audit
-from seclog.session import job_dir
+from seclog.session import job_dir, shared_dir
 from seclog.sources import csvfiles, logs, tables
 from seclog.sources.warehouse import Warehouse
 
@@ -223,7 +223,15 @@ def dedupe_auth_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_compromise_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _auth_events_from_lines(spark, data_dir).where(F.col("timestamp").isNotNull())
+    """Parse the raw lines once, keep the compact login events in the shared
+    folder, and run the compromise detection on them."""
+    shared_dir(spark)
+    events = (
+        _auth_events_from_lines(spark, data_dir)
+        .where(F.col("timestamp").isNotNull() & F.col("action").isin(S.FAILED_LOGIN, S.SUCCESSFUL_LOGIN))
+        .select("timestamp", "source_ip", "action", "target_user")
+        .checkpoint(eager=True)
+    )
     return detect.compromise(events)
 
 

@@ -41,12 +41,23 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Raw-line parsing is CPU-bound regex work.  When the input has fewer
+    partitions than the session has task slots (a few files that Parquet
+    cannot split further), spread it round-robin so every core parses;
+    inputs that already span the cluster are left as they are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def web_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, WEB_LINES).select(*RAW_LINES.fieldNames())
+    return spread_for_parsing(read_table(spark, data_dir, WEB_LINES).select(*RAW_LINES.fieldNames()))
 
 
 def auth_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, AUTH_LINES).select(*RAW_LINES.fieldNames())
+    return spread_for_parsing(read_table(spark, data_dir, AUTH_LINES).select(*RAW_LINES.fieldNames()))
 
 
 def web_requests(spark: SparkSession, data_dir: str) -> DataFrame:
