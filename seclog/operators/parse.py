@@ -125,8 +125,15 @@ def parse_syslog_header(lines: DataFrame, year: int = DEFAULT_YEAR, keep: Sequen
 
 
 def _match(msg: Column, hint: str, pattern: str) -> Column:
-    """Whole text of the first match, or NULL; the regex only runs on hinted rows."""
-    return F.when(msg.contains(hint), nonempty(F.regexp_extract(msg, pattern, 0)))
+    """Whole text of the first match ('' or NULL when none); the regex only
+    runs on rows holding the pattern's literal prefix."""
+    return F.when(msg.contains(hint), F.regexp_extract(msg, pattern, 0))
+
+
+def _matches(df: DataFrame, keep: Sequence[str], named: dict[str, Column]) -> DataFrame:
+    """Evaluate each match once, then turn '' (no match) into NULL."""
+    once = evaluate_once(df, keep, named)
+    return once.select(*_keep(once, keep), *[nonempty(F.col(n)).alias(n) for n in named])
 
 
 def _token(match: Column, from_end: int) -> Column:
@@ -142,7 +149,7 @@ def _classify(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     The address comes from an accepted password if present, else a failure.
     """
     msg = F.col("message")
-    matched = evaluate_once(
+    matched = _matches(
         df,
         [*keep, "timestamp", "message"],
         {
@@ -303,7 +310,7 @@ def login_attempts(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     line = trim_ws("line")
     trimmed = evaluate_once(lines, keep, {"line": line})
     text = F.col("line")
-    matched = evaluate_once(
+    matched = _matches(
         trimmed,
         [*keep, "line"],
         {
