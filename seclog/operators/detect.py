@@ -89,6 +89,42 @@ def brute_force(auth: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD) -> Data
     return failure_summary(auth, threshold).orderBy(F.desc("failed_attempts"), "source_ip")
 
 
+def password_spray(
+    auth: DataFrame, min_users: int = 10, max_per_user: int = 3, min_share: float = 0.8
+) -> DataFrame:
+    """Addresses whose failures spread over many accounts with few tries each.
+
+    A spray stays under per-account lockouts, so a threshold on one account
+    misses it.  Listed: addresses that failed against at least ``min_users``
+    distinct (non-NULL) accounts, at least ``min_share`` of which were tried
+    no more than ``max_per_user`` times.  Failures are counted per (address,
+    account) first, so no per-address set is built.
+    """
+    pairs = (
+        with_action(auth, S.FAILED_LOGIN)
+        .groupBy("source_ip", "target_user")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    )
+    named = F.col("target_user").isNotNull()
+    per_ip = pairs.groupBy("source_ip").agg(
+        F.sum("n").alias("failed_attempts"),
+        F.count_if(named).alias("distinct_users"),
+        F.count_if(named & (F.col("n") <= max_per_user)).alias("sprayed_users"),
+        F.min("first").alias("first_attempt"),
+        F.max("last").alias("last_attempt"),
+    )
+    return (
+        per_ip.where(
+            (F.col("distinct_users") >= min_users)
+            & (F.col("sprayed_users") >= F.lit(min_share) * F.col("distinct_users"))
+        )
+        .select(
+            "source_ip", "failed_attempts", "distinct_users", "sprayed_users", "first_attempt", "last_attempt"
+        )
+        .orderBy(F.desc("distinct_users"), "source_ip")
+    )
+
+
 def compromise(auth: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD) -> DataFrame:
     """Each brute-forcing address paired with every success from it at or
     after its first failure (no upper bound; the user need not be targeted)."""

@@ -70,7 +70,22 @@ def table_counts(web: DataFrame, auth: DataFrame) -> DataFrame:
 def spike_baseline(
     web: DataFrame, window_hours: int = SPIKE_WINDOW_HOURS, k: float = SPIKE_K
 ) -> DataFrame:
-    """Flag hours whose request count is far above the preceding hours' level.
+    """Flag hours whose web request count is far above the preceding hours' level."""
+    return hourly_spikes(web, "total_requests", window_hours, k)
+
+
+def failure_spike_baseline(
+    auth: DataFrame, window_hours: int = SPIKE_WINDOW_HOURS, k: float = SPIKE_K
+) -> DataFrame:
+    """Flag hours whose failed SSH logins are far above the preceding hours' level."""
+    failures = auth.where(F.col("action") == F.lit(S.FAILED_LOGIN))
+    return hourly_spikes(failures, "failed_logins", window_hours, k)
+
+
+def hourly_spikes(
+    events: DataFrame, count_name: str, window_hours: int = SPIKE_WINDOW_HOURS, k: float = SPIKE_K
+) -> DataFrame:
+    """Flag hours whose event count is far above the preceding hours' level.
 
     The baseline of an hour is the mean and population standard deviation of
     the totals of the up to ``window_hours`` hours before it, counting hours
@@ -82,7 +97,7 @@ def spike_baseline(
     squares are then grouped per hour.  Empty hours add nothing to the sums
     and are counted through the distance to the first hour.
     """
-    hourly = web.groupBy(hour_start(F.col("timestamp")).alias("timestamp_hour")).agg(
+    hourly = events.groupBy(hour_start(F.col("timestamp")).alias("timestamp_hour")).agg(
         F.count(F.lit(1)).alias("total_requests")
     )
     first_hour = hourly.agg(F.min("timestamp_hour")).scalar()
@@ -114,11 +129,15 @@ def spike_baseline(
         mean.alias("baseline_mean"),
         F.sqrt(var).alias("baseline_std"),
     )
-    return out.withColumn(
-        "is_spike",
-        F.col("baseline_mean").isNotNull()
-        & (F.col("total_requests") > F.col("baseline_mean") + F.lit(k) * F.col("baseline_std")),
-    ).orderBy("timestamp_hour")
+    return (
+        out.withColumn(
+            "is_spike",
+            F.col("baseline_mean").isNotNull()
+            & (F.col("total_requests") > F.col("baseline_mean") + F.lit(k) * F.col("baseline_std")),
+        )
+        .withColumnRenamed("total_requests", count_name)
+        .orderBy("timestamp_hour")
+    )
 
 
 def approx_active_ips_by_hour(web: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -175,6 +175,14 @@ def traffic_spike_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.spike_baseline(tables.web_requests(spark, data_dir))
 
 
+def failure_spike_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.failure_spike_baseline(tables.auth_events(spark, data_dir))
+
+
+def password_spray(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detect.password_spray(tables.auth_events(spark, data_dir))
+
+
 def approx_active_ips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_active_ips_by_hour(tables.web_requests(spark, data_dir))
 
