@@ -35,11 +35,13 @@ def new_content(batch: DataFrame, stored: DataFrame, content: Sequence[str]) ->
 
     Both sides carry ``event_date`` (the date of the event time), which joins
     too: on a stored table partitioned by date, dynamic partition pruning then
-    reads only the dates the batch touches.  NULLs compare equal.
+    reads only the dates the batch touches.  The stored side is reduced to
+    distinct content first (map-side), so content stored many times over
+    cannot skew the join.  NULLs compare equal.
     """
     keys = [*content, "event_date"]
     dated = batch.select(*content).dropDuplicates().withColumn("event_date", F.to_date("timestamp"))
-    held = stored.select(*keys)
+    held = stored.select(*keys).dropDuplicates()
     cond = [dated[c].eqNullSafe(held[c]) for c in keys]
     return dated.join(held, cond, "left_anti")
 

@@ -84,9 +84,23 @@ def brute_force_from_pairs(pairs: DataFrame, threshold: int = BRUTE_FORCE_THRESH
     )
 
 
+def failure_pairs(auth: DataFrame) -> DataFrame:
+    """Failed logins counted per (source_ip, target_user), with first and last time."""
+    return (
+        with_action(auth, S.FAILED_LOGIN)
+        .groupBy("source_ip", "target_user")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    )
+
+
 def brute_force(auth: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD) -> DataFrame:
-    """Addresses with more than ``threshold`` failed logins over all history."""
-    return failure_summary(auth, threshold).orderBy(F.desc("failed_attempts"), "source_ip")
+    """Addresses with more than ``threshold`` failed logins over all history.
+
+    Failures are first counted per (address, user) in a code-generated hash
+    aggregation, so the user list of an address is assembled from its
+    distinct pairs rather than from every failure row.
+    """
+    return brute_force_from_pairs(failure_pairs(auth), threshold).orderBy(F.desc("failed_attempts"), "source_ip")
 
 
 def password_spray(
@@ -100,11 +114,7 @@ def password_spray(
     no more than ``max_per_user`` times.  Failures are counted per (address,
     account) first, so no per-address set is built.
     """
-    pairs = (
-        with_action(auth, S.FAILED_LOGIN)
-        .groupBy("source_ip", "target_user")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-    )
+    pairs = failure_pairs(auth)
     named = F.col("target_user").isNotNull()
     per_ip = pairs.groupBy("source_ip").agg(
         F.sum("n").alias("failed_attempts"),

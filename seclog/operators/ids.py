@@ -34,19 +34,19 @@ def with_consecutive_ids(
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     tagged = df.select(
         "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.spark_partition_id().alias("_id_part"),
+        F.monotonically_increasing_id().alias("_id_pos"),
     ).checkpoint(eager=True)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    counts = tagged.groupBy("_id_part").agg(F.count(F.lit(1)).alias("_id_n"), F.min("_id_pos").alias("_id_first"))
     offsets = counts.select(
-        "_part",
-        "_first",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+        "_id_part",
+        "_id_first",
+        (F.sum("_id_n").over(Window.orderBy("_id_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_id_before"),
     )
     base = start if isinstance(start, Column) else F.lit(start)
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
+    numbered = tagged.join(F.broadcast(offsets), "_id_part").withColumn(
         id_col,
-        (base + F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_pos") - F.col("_first")) + 1).cast("bigint"),
+        (base + F.coalesce(F.col("_id_before"), F.lit(0)) + (F.col("_id_pos") - F.col("_id_first")) + 1).cast("bigint"),
     )
     return numbered.select(id_col, *df.columns)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seclog import schemas as S
 from seclog.operators.dedupe import new_auth_events, new_web_requests
 from seclog.operators.ids import with_consecutive_ids
-from seclog.operators.parse import DEFAULT_YEAR, auth_line_outcomes, web_line_outcomes
+from seclog.operators.parse import BAD_TIME, DEFAULT_YEAR, auth_line_outcomes, web_line_outcomes
 from seclog.session import shared_dir
 from seclog.sources.warehouse import Warehouse
 
@@ -43,12 +43,22 @@ def _all_set(cols: list[str]) -> Column:
 
 
 def _load(
-    warehouse: Warehouse, outcomes: DataFrame, required: list[str], columns: list[str], table: str, quarantine: str
+    warehouse: Warehouse,
+    outcomes: DataFrame,
+    required: list[str],
+    columns: list[str],
+    table: str,
+    quarantine: str,
+    strict: bool = False,
 ) -> LoadResult:
     shared_dir(outcomes.sparkSession)
     staged = outcomes.withColumn(
         "reason", F.coalesce("reason", F.when(~_all_set(required), F.lit(MISSING_VALUE)))
     ).checkpoint(eager=True)
+    if strict:
+        bad_times = staged.where(F.col("reason") == F.lit(BAD_TIME)).limit(1).count()
+        if bad_times:
+            raise ValueError("batch holds lines with an invalid time; nothing was loaded")
     bad = staged.where(F.col("reason").isNotNull()).select(*LINE_POSITION, "line", "reason")
     bad.write.mode("append").parquet(warehouse.path(quarantine))
     good = staged.where(F.col("reason").isNull()).select(*columns).withColumn(
@@ -60,17 +70,23 @@ def _load(
     return LoadResult(appended=rows, quarantined=bad, counts=counts)
 
 
-def ingest_web_lines(warehouse: Warehouse, lines: DataFrame) -> LoadResult:
-    """Parse, type, validate, number and append a batch of access lines."""
+def ingest_web_lines(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> LoadResult:
+    """Parse, type, validate, number and append a batch of access lines.
+
+    Lines that cannot be stored go to the quarantine table with their
+    position and reason; with ``strict`` a bad time fails the whole batch.
+    """
     outcomes = web_line_outcomes(lines, keep=[*LINE_POSITION, "line"])
-    return _load(warehouse, outcomes, S.WEB_COLUMNS, S.WEB_COLUMNS, WEB_TABLE, WEB_QUARANTINE)
+    return _load(warehouse, outcomes, S.WEB_COLUMNS, S.WEB_COLUMNS, WEB_TABLE, WEB_QUARANTINE, strict)
 
 
-def ingest_auth_lines(warehouse: Warehouse, lines: DataFrame, year: int = DEFAULT_YEAR) -> LoadResult:
+def ingest_auth_lines(
+    warehouse: Warehouse, lines: DataFrame, year: int = DEFAULT_YEAR, strict: bool = False
+) -> LoadResult:
     """Parse, classify, fill defaults, validate, number and append SSH lines."""
     outcomes = auth_line_outcomes(lines, year, keep=[*LINE_POSITION, "line"])
     required = ["timestamp", "source_ip", "action"]
-    return _load(warehouse, outcomes, required, S.AUTH_COLUMNS, AUTH_TABLE, AUTH_QUARANTINE)
+    return _load(warehouse, outcomes, required, S.AUTH_COLUMNS, AUTH_TABLE, AUTH_QUARANTINE, strict)
 
 
 def append_batches(warehouse: Warehouse, web_batch: DataFrame, auth_batch: DataFrame) -> DataFrame:

@@ -147,3 +147,41 @@ def test_directory_add(spark, data_dir):
     assert ordered[fields].values.tolist() == expected.values.tolist()
     refused = directory.refused_requests(q.tables.directory_requests(spark, data_dir)).count()
     assert refused == len(req) - len(accepted)
+
+
+def test_strict_ingest_refuses_a_bad_time(spark):
+    # Made-up access lines; the second names no real date.
+    rows = [
+        ("w", "f", 1, None, '1.1.1.1 - - [02/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 1'),
+        ("w", "f", 2, None, '1.1.1.1 - - [31/Feb/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 1'),
+    ]
+    lines = spark.createDataFrame(rows, S.RAW_LINES)
+    wh = Warehouse(spark, f"{_scratch()}/wh")
+    import pytest
+
+    with pytest.raises(ValueError):
+        ingest.ingest_web_lines(wh, lines, strict=True)
+    assert not wh.exists("web_requests")
+    assert ingest.ingest_web_lines(wh, lines).appended.count() == 1
+
+
+def test_directory_csv_reader(spark):
+    from seclog.operators.directory import current_directory, scan_directory
+    from seclog.sources.directory import read_directory_csv
+
+    root = _scratch()
+    # A made-up allow-list with padding, a short row and a repeated username.
+    text = (
+        "username,approved_ip,employee_name,department\n"
+        "  ann ,10.0.0.1,Ann A,IT\n"
+        "bo,10.0.0.2\n"
+        "cy,10.0.0.3,\"Cy, C\",HR\n"
+        "ann,10.0.0.9,Ann A,IT\n"
+    )
+    with open(f"{root}/directory.csv", "w") as fh:
+        fh.write(text)
+    entries = read_directory_csv(spark, f"{root}/directory.csv")
+    assert [r.entry_no for r in entries.orderBy("entry_no").collect()] == [1, 2, 3, 4]
+    current = {r.username: r.approved_ip for r in current_directory(scan_directory(entries)).collect()}
+    assert current == {"ann": "10.0.0.9", "cy": "10.0.0.3"}
+    assert read_directory_csv(spark, f"{root}/missing.csv").count() == 0
