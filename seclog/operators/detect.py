@@ -96,11 +96,11 @@ def failure_pairs(auth: DataFrame) -> DataFrame:
 def brute_force(auth: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD) -> DataFrame:
     """Addresses with more than ``threshold`` failed logins over all history.
 
-    Failures are first counted per (address, user) in a code-generated hash
-    aggregation, so the user list of an address is assembled from its
-    distinct pairs rather than from every failure row.
+    One aggregation with map-side partial results: each task sends one row
+    per address (count, span and its distinct users so far), so an address
+    holding most failures is still combined before the shuffle.
     """
-    return brute_force_from_pairs(failure_pairs(auth), threshold).orderBy(F.desc("failed_attempts"), "source_ip")
+    return failure_summary(auth, threshold).orderBy(F.desc("failed_attempts"), "source_ip")
 
 
 def password_spray(

@@ -22,21 +22,27 @@ def with_consecutive_ids(
     start: Column | int,
     order_by: Sequence[Column | str] | None = None,
     id_col: str = "id",
+    pinned: bool = False,
 ) -> DataFrame:
     """Add ids start+1, start+2, ... without gaps.
 
     With ``order_by`` the ids follow that order (a range partitioning plus a
     sort within partitions); without it they follow the input partitions.
     ``start`` may be a scalar column such as the largest stored id.
+    ``pinned`` says the input is already materialized (read straight from a
+    checkpoint with only narrow steps since), so it is not checkpointed again.
     """
     shared_dir(df.sparkSession)
     if order_by:
         df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        pinned = False
     tagged = df.select(
         "*",
         F.spark_partition_id().alias("_id_part"),
         F.monotonically_increasing_id().alias("_id_pos"),
-    ).checkpoint(eager=True)
+    )
+    if not pinned:
+        tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_id_part").agg(F.count(F.lit(1)).alias("_id_n"), F.min("_id_pos").alias("_id_first"))
     offsets = counts.select(
         "_id_part",

@@ -64,7 +64,7 @@ def _load(
     good = staged.where(F.col("reason").isNull()).select(*columns).withColumn(
         "event_date", F.to_date("timestamp")
     )
-    rows = with_consecutive_ids(good, warehouse.max_id(table))
+    rows = with_consecutive_ids(good, warehouse.max_id(table), pinned=True)
     warehouse.append(rows, table)
     counts = warehouse.counts([WEB_TABLE, AUTH_TABLE])
     return LoadResult(appended=rows, quarantined=bad, counts=counts)
@@ -115,7 +115,7 @@ def _merge(warehouse: Warehouse, new_rows: DataFrame, table: str) -> DataFrame:
     """Number and append rows that are new to the table; returns them."""
     shared_dir(new_rows.sparkSession)
     staged = new_rows.checkpoint(eager=True)
-    warehouse.append(with_consecutive_ids(staged, warehouse.max_id(table)), table)
+    warehouse.append(with_consecutive_ids(staged, warehouse.max_id(table), pinned=True), table)
     return staged
 
 

@@ -67,7 +67,7 @@ def _loader(table: StreamingTable, outcomes_of, required: list[str], columns: li
         bad = staged.where(F.col("reason").isNotNull()).select(*LINE_POSITION, "line", "reason")
         write_batch(bad, table.quarantine_path, batch_id)
         good = staged.where(F.col("reason").isNull()).select(*columns).withColumn("event_date", F.to_date("timestamp"))
-        rows = with_consecutive_ids(good, table.largest_id(batch_id))
+        rows = with_consecutive_ids(good, table.largest_id(batch_id), pinned=True)
         write_batch(rows, table.rows_path, batch_id, partition_by=["event_date"])
 
     return load
