@@ -24,9 +24,13 @@ def trim_ws(col: Column | str) -> Column:
 
 
 def drop_replacement_chars(col: Column | str) -> Column:
-    """Remove every U+FFFD, leaving all other characters as they are."""
+    """Remove undecodable bytes and every U+FFFD, leaving all else as it is.
+
+    Text read straight from files may still hold invalid UTF-8 bytes; they
+    are first turned into U+FFFD, then all U+FFFD are removed.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.replace(c, F.lit(REPLACEMENT_CHAR), F.lit(""))
+    return F.replace(F.make_valid_utf8(c), F.lit(REPLACEMENT_CHAR), F.lit(""))
 
 
 def ascii_lower(col: Column | str) -> Column:
