@@ -51,8 +51,12 @@ class CompromiseAlerts:
         self.alerts_path = f"{root}/alerts"
         self.checkpoint = f"{root}/checkpoint"
 
-    def _totals(self, before: int | None = None) -> DataFrame:
+    def _totals(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Current failure totals per address, optionally only for the
+        addresses in ``only`` (looked up before the per-address reduction)."""
         df = read_batches(self.spark, self.failures_path, before, schema=_TOTALS)
+        if only is not None:
+            df = df.join(only, "source_ip", "left_semi")
         return latest(df, ["source_ip"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,8 +71,8 @@ class CompromiseAlerts:
         successes = events.where(F.col("action") == S.SUCCESSFUL_LOGIN).select(
             "source_ip", F.col("timestamp").alias("success_time"), "target_user"
         )
-        prior = self._totals(before=batch_id).select("source_ip", "n", "first", "last")
-        before = prior.join(fails.select("source_ip"), "source_ip", "left_semi").select(
+        prior = self._totals(before=batch_id, only=fails.select("source_ip"))
+        before = prior.select(
             "source_ip", F.col("n").alias("pn"), F.col("first").alias("pfirst"), F.col("last").alias("plast")
         )
         updated = fails.join(before, "source_ip", "left").select(
@@ -83,7 +87,7 @@ class CompromiseAlerts:
         write_batch(updated.drop("pn", "pfirst"), self.failures_path, batch_id)
         write_batch(successes, self.successes_path, batch_id)
 
-        current = self._totals().select("source_ip", "n", "first")
+        current = self._totals(only=successes.select("source_ip").distinct()).select("source_ip", "n", "first")
         fresh = successes.join(current, "source_ip").where(_eligible("success_time", "n", "first", self.threshold))
         old = read_batches(spark, self.successes_path, before=batch_id)
         alerts = fresh.select("source_ip", "success_time", "target_user")

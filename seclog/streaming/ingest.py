@@ -34,17 +34,27 @@ class StreamingTable:
         self.base = base
         self.rows_path = f"{self.root}/rows"
         self.quarantine_path = f"{self.root}/quarantine"
+        self.marks_path = f"{self.root}/id_marks"
+        self._base_max: int | None = None
 
     def appended(self, before: int | None = None) -> DataFrame | None:
         df = read_batches(self.spark, self.rows_path, before)
         return None if df is None else df.drop(BATCH)
 
     def largest_id(self, before: int) -> int:
-        parts = [d for d in (self.base, self.appended(before)) if d is not None]
-        best = 0
-        for d in parts:
-            best = max(best, d.agg(F.max("id")).first()[0] or 0)
-        return best
+        """Largest id stored before batch ``before``.
+
+        The base is scanned once per run; each batch records its own largest
+        id in a one-row mark, so a new batch reads marks, not the rows.
+        """
+        if self._base_max is None:
+            self._base_max = 0 if self.base is None else (self.base.agg(F.max("id")).first()[0] or 0)
+        marks = read_batches(self.spark, self.marks_path, before)
+        marked = 0 if marks is None else (marks.agg(F.max("max_id")).first()[0] or 0)
+        return max(self._base_max, marked)
+
+    def mark(self, batch_id: int, max_id: int) -> None:
+        write_batch(self.spark.createDataFrame([(max_id,)], "max_id long"), self.marks_path, batch_id)
 
     def read(self) -> DataFrame | None:
         parts = [d for d in (self.base, self.appended()) if d is not None]
@@ -67,8 +77,10 @@ def _loader(table: StreamingTable, outcomes_of, required: list[str], columns: li
         bad = staged.where(F.col("reason").isNotNull()).select(*LINE_POSITION, "line", "reason")
         write_batch(bad, table.quarantine_path, batch_id)
         good = staged.where(F.col("reason").isNull()).select(*columns).withColumn("event_date", F.to_date("timestamp"))
-        rows = with_consecutive_ids(good, table.largest_id(batch_id), pinned=True)
+        start = table.largest_id(batch_id)
+        rows = with_consecutive_ids(good, start, pinned=True)
         write_batch(rows, table.rows_path, batch_id, partition_by=["event_date"])
+        table.mark(batch_id, start + good.count())
 
     return load
 
