@@ -33,8 +33,17 @@ def with_consecutive_ids(
     checkpoint with only narrow steps since), so it is not checkpointed again.
     """
     shared_dir(df.sparkSession)
+    columns = df.columns
     if order_by:
-        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        # Rows with equal sort keys are ordered by their input position, so a
+        # group of equal keys (copies of one line) spreads over several range
+        # partitions instead of landing in one task.
+        order = [*order_by, "_id_input"]
+        df = (
+            df.withColumn("_id_input", F.monotonically_increasing_id())
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+        )
         pinned = False
     tagged = df.select(
         "*",
@@ -54,7 +63,7 @@ def with_consecutive_ids(
         id_col,
         (base + F.coalesce(F.col("_id_before"), F.lit(0)) + (F.col("_id_pos") - F.col("_id_first")) + 1).cast("bigint"),
     )
-    return numbered.select(id_col, *df.columns)
+    return numbered.select(id_col, *columns)
 
 
 def next_ids(batch: DataFrame, stored: DataFrame, order_by: Sequence[Column | str] | None = None) -> DataFrame:

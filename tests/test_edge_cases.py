@@ -205,3 +205,23 @@ def test_text_logs_lose_undecodable_bytes(spark):
     assert "�" in read_text_lines(spark, path).collect()[0].line
     got = parse.login_attempts(read_text_lines(spark, path, lenient=True)).collect()
     assert [(r.user, r.ip) for r in got] == [("kim", "::1")]
+
+
+def test_ordered_ids_spread_a_group_of_equal_keys(spark):
+    from seclog.operators.ids import with_consecutive_ids
+
+    # One key holds most rows, as copies of one line would; the rest are distinct.
+    rows = [("hot", 1)] * 3000 + [(f"k{i:04d}", i) for i in range(1000)] + [(None, 0)] * 5
+    df = spark.createDataFrame(rows, "key string, v int").repartition(8)
+    # Small inputs are otherwise merged into one partition at run time.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = with_consecutive_ids(df, 100, order_by=[F.col("key").asc_nulls_first(), "v"])
+        got = out.select("id", "key", "v", F.spark_partition_id().alias("part")).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(got["id"]) == list(range(101, 101 + len(rows)))
+    in_order = got.sort_values("id")
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    assert list(zip(in_order["key"].where(in_order["key"].notna(), None), in_order["v"])) == expected
+    assert got.loc[got["key"] == "hot", "part"].nunique() > 1
