@@ -7,9 +7,9 @@ request id; additions always follow the file.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from seclog.functions.text import trim_ws
+from seclog.operators.ids import with_group_numbers
 from seclog.schemas import DIRECTORY_FIELDS
 
 
@@ -87,17 +87,20 @@ def _versions(entries: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def directory_history(entries: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every version of each username, numbered from 1, the last one current."""
-    by_user = Window.partitionBy("username")
-    ordered = by_user.orderBy("_order")
-    return _versions(entries, requests).select(
+    """Every version of each username, numbered from 1, the last one current.
+
+    Versions are numbered without a per-username window, so a username with
+    very many versions is still spread over several tasks.
+    """
+    numbered = with_group_numbers(_versions(entries, requests), "username", ["_order"], "_version", "_versions")
+    return numbered.select(
         "username",
-        F.row_number().over(ordered).cast("int").alias("version"),
+        F.col("_version").cast("int").alias("version"),
         "approved_ip",
         "employee_name",
         "department",
         "source",
-        (F.row_number().over(ordered) == F.count(F.lit(1)).over(by_user)).alias("is_current"),
+        (F.col("_version") == F.col("_versions")).alias("is_current"),
     )
 
 

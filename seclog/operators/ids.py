@@ -70,3 +70,57 @@ def next_ids(batch: DataFrame, stored: DataFrame, order_by: Sequence[Column | st
     """Number batch rows after the stored table's largest id (0 if empty)."""
     start = F.coalesce(stored.agg(F.max("id")).scalar(), F.lit(0)).cast("bigint")
     return with_consecutive_ids(batch, start, order_by)
+
+
+def with_group_numbers(
+    df: DataFrame,
+    group: str,
+    order_by: Sequence[Column | str],
+    number_col: str = "number",
+    size_col: str = "group_size",
+) -> DataFrame:
+    """Number rows 1, 2, ... within each ``group`` value, in ``order_by`` order.
+
+    Unlike ``row_number()`` over a window partitioned by the group, one group
+    does not have to fit in one task: rows are range partitioned on (group,
+    order, input position), so a large group spans several partitions.  Each
+    partition counts its rows per group; a window over those counts (one row
+    per group and partition) gives every (partition, group) its offset.
+    ``size_col`` holds the group's row count.
+    """
+    shared_dir(df.sparkSession)
+    columns = df.columns
+    order = [group, *order_by, "_id_input"]
+    tagged = (
+        df.withColumn("_id_input", F.monotonically_increasing_id())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(
+            "*",
+            F.spark_partition_id().alias("_id_part"),
+            F.monotonically_increasing_id().alias("_id_pos"),
+        )
+        .checkpoint(eager=True)
+    )
+    counts = tagged.groupBy("_id_part", F.col(group).alias("_id_group")).agg(
+        F.count(F.lit(1)).alias("_id_n"), F.min("_id_pos").alias("_id_first")
+    )
+    by_group = Window.partitionBy("_id_group")
+    offsets = counts.select(
+        "_id_part",
+        "_id_group",
+        "_id_first",
+        F.coalesce(
+            F.sum("_id_n").over(by_group.orderBy("_id_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_id_before"),
+        F.sum("_id_n").over(by_group).alias("_id_total"),
+    )
+    joined = tagged.join(
+        offsets,
+        (tagged["_id_part"] == offsets["_id_part"]) & tagged[group].eqNullSafe(offsets["_id_group"]),
+    )
+    return joined.select(
+        *[tagged[c] for c in columns],
+        (F.col("_id_before") + (tagged["_id_pos"] - F.col("_id_first")) + 1).cast("bigint").alias(number_col),
+        F.col("_id_total").cast("bigint").alias(size_col),
+    )

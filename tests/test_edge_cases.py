@@ -225,3 +225,30 @@ def test_ordered_ids_spread_a_group_of_equal_keys(spark):
     expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
     assert list(zip(in_order["key"].where(in_order["key"].notna(), None), in_order["v"])) == expected
     assert got.loc[got["key"] == "hot", "part"].nunique() > 1
+
+
+def test_group_numbers_spread_a_large_group(spark):
+    from seclog.operators.ids import with_group_numbers
+
+    # One group holds most rows; ties inside a group keep distinct numbers.
+    rows = [("big", i % 50) for i in range(3000)] + [(f"u{i % 300:03d}", i) for i in range(900)] + [(None, 1)] * 3
+    df = spark.createDataFrame(rows, "grp string, v int").repartition(8)
+    # Small inputs are otherwise merged into one partition or broadcast whole,
+    # which a large input would not be.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = with_group_numbers(df, "grp", ["v"], "n", "size")
+        got = out.select("grp", "v", "n", "size", F.spark_partition_id().alias("part")).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert len(got) == len(rows)
+    got["grp"] = got["grp"].where(got["grp"].notna(), "<null>")
+    for grp, g in got.groupby("grp"):
+        assert sorted(g["n"]) == list(range(1, len(g) + 1))
+        assert set(g["size"]) == {len(g)}
+        assert list(g.sort_values("n")["v"]) == sorted(g["v"])
+    assert got.loc[got["grp"] == "big", "part"].nunique() > 1
