@@ -22,7 +22,7 @@ def dashboard_frames(web: DataFrame, auth: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def export_dashboards(web: DataFrame, auth: DataFrame, out_dir: str, single_file: bool = False) -> DataFrame:
+def export_dashboards(web: DataFrame, auth: DataFrame, out_dir: str) -> DataFrame:
     """Write the datasets under ``out_dir``, replacing older ones.
 
     A sorted DataFrame is written range-partitioned, so part files in name
@@ -30,7 +30,7 @@ def export_dashboards(web: DataFrame, auth: DataFrame, out_dir: str, single_file
     """
     frames = dashboard_frames(web, auth)
     for name, df in frames.items():
-        write_csv(df, f"{out_dir.rstrip('/')}/{name}", single_file=single_file)
+        write_csv(df, f"{out_dir.rstrip('/')}/{name}")
     return dataset_row_counts(web.sparkSession, out_dir, {n: df.schema for n, df in frames.items()})
 
 

@@ -41,14 +41,13 @@ _READ = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, replacing what was at ``path``.
 
-    Part files are written in parallel; ``single_file`` coalesces to one
-    file for tools that need it (only for small results).
+    Part files are written in parallel, one per task; readers take the
+    folder, never a single merged file.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_WRITE).csv(path)
+    df.write.mode("overwrite").options(**_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
