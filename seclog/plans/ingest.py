@@ -42,6 +42,18 @@ def _all_set(cols: list[str]) -> Column:
     return cond
 
 
+def stage_outcomes(outcomes: DataFrame, required: list[str]) -> DataFrame:
+    """Set the reason a row cannot be stored; keep its raw line only then.
+
+    Stored rows are rebuilt from their parsed columns, so dropping their raw
+    text keeps the materialized batch close to the size of the parsed data.
+    """
+    reason = F.coalesce("reason", F.when(~_all_set(required), F.lit(MISSING_VALUE)))
+    return outcomes.withColumn("reason", reason).withColumn(
+        "line", F.when(F.col("reason").isNotNull(), F.col("line"))
+    )
+
+
 def _load(
     warehouse: Warehouse,
     outcomes: DataFrame,
@@ -52,9 +64,7 @@ def _load(
     strict: bool = False,
 ) -> LoadResult:
     shared_dir(outcomes.sparkSession)
-    staged = outcomes.withColumn(
-        "reason", F.coalesce("reason", F.when(~_all_set(required), F.lit(MISSING_VALUE)))
-    ).checkpoint(eager=True)
+    staged = stage_outcomes(outcomes, required).checkpoint(eager=True)
     if strict:
         bad_times = staged.where(F.col("reason") == F.lit(BAD_TIME)).limit(1).count()
         if bad_times:

@@ -13,18 +13,11 @@ from pyspark.sql import functions as F
 from seclog import schemas as S
 from seclog.operators.ids import with_consecutive_ids
 from seclog.operators.parse import DEFAULT_YEAR, auth_line_outcomes, web_line_outcomes
-from seclog.plans.ingest import LINE_POSITION, MISSING_VALUE
+from seclog.plans.ingest import LINE_POSITION, stage_outcomes
 from seclog.session import shared_dir
 from seclog.streaming.common import BATCH, line_stream, read_batches, run_available, write_batch
 
 
-def _all_set(cols):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 class StreamingTable:
     """A stored table fed by a stream: an optional read-only base plus batches."""
 
@@ -69,11 +62,7 @@ class StreamingTable:
 def _loader(table: StreamingTable, outcomes_of, required: list[str], columns: list[str]):
     def load(batch: DataFrame, batch_id: int) -> None:
         shared_dir(batch.sparkSession)
-        staged = (
-            outcomes_of(batch)
-            .withColumn("reason", F.coalesce("reason", F.when(~_all_set(required), F.lit(MISSING_VALUE))))
-            .checkpoint(eager=True)
-        )
+        staged = stage_outcomes(outcomes_of(batch), required).checkpoint(eager=True)
         bad = staged.where(F.col("reason").isNotNull()).select(*LINE_POSITION, "line", "reason")
         write_batch(bad, table.quarantine_path, batch_id)
         good = staged.where(F.col("reason").isNull()).select(*columns).withColumn("event_date", F.to_date("timestamp"))
