@@ -57,9 +57,22 @@ class Warehouse:
         return 0 if df is None else df.count()
 
     def counts(self, names: list[str]) -> DataFrame:
-        """(table_name, row_count) for each table; a missing table counts 0."""
-        rows = [(n, self.row_count(n)) for n in names]
-        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
+        """(table_name, row_count) for each table; a missing table counts 0.
+
+        Lazy: the tables are counted only if the result is used, as they
+        stood when this was called (their files are listed now).
+        """
+        frames = []
+        for n in names:
+            df = self.read(n)
+            if df is None:
+                frames.append(self.spark.createDataFrame([(n, 0)], "table_name string, row_count bigint"))
+            else:
+                frames.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count"))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def max_id(self, name: str) -> int:
         """Largest id in a table (0 for an empty or missing table).
