@@ -115,7 +115,8 @@ def append_batches(warehouse: Warehouse, web_batch: DataFrame, auth_batch: DataF
         rows = with_consecutive_ids(valid, warehouse.max_id(table))
         appended = rows.count()
         warehouse.append(rows, table)
-        results.append((table, before, appended, warehouse.row_count(table)))
+        # Appending only adds these rows, so the table is not counted again.
+        results.append((table, before, appended, before + appended))
     return warehouse.spark.createDataFrame(
         results, "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint"
     )
