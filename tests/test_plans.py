@@ -77,3 +77,10 @@ def test_windows_are_partitioned(spark, small_dir):
         plan = plan_of(job(spark, small_dir))
         for m in re.finditer(r"Window \[[^\n]*\]", plan):
             assert "partition" not in m.group(0) or "], [" in m.group(0)
+
+
+def test_directory_versions_use_no_window_over_a_whole_username(spark, small_dir):
+    plan = plan_of(q.directory_history(spark, small_dir))
+    windows = re.findall(r"Window \[[^\n]*", plan)
+    # The only windows run over per-partition counts, keyed by the group column.
+    assert windows and all("_id_group" in w for w in windows)
