@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.operators.dedupe import new_auth_events, new_web_requests
-from seclog.operators.ids import with_consecutive_ids
 from seclog.operators.parse import BAD_TIME, DEFAULT_YEAR, auth_line_outcomes, web_line_outcomes
 from seclog.session import shared_dir
 from seclog.sources.warehouse import Warehouse
@@ -74,8 +73,7 @@ def _load(
     good = staged.where(F.col("reason").isNull()).select(*columns).withColumn(
         "event_date", F.to_date("timestamp")
     )
-    rows = with_consecutive_ids(good, warehouse.max_id(table), pinned=True)
-    warehouse.append(rows, table)
+    rows = warehouse.append_numbered(good, table, pinned=True)
     counts = warehouse.counts([WEB_TABLE, AUTH_TABLE])
     return LoadResult(appended=rows, quarantined=bad, counts=counts)
 
@@ -112,9 +110,8 @@ def append_batches(warehouse: Warehouse, web_batch: DataFrame, auth_batch: DataF
         columns = S.WEB_COLUMNS if table == WEB_TABLE else S.AUTH_COLUMNS
         valid = batch.where(_all_set(required)).select(*columns).withColumn("event_date", F.to_date("timestamp"))
         before = warehouse.row_count(table)
-        rows = with_consecutive_ids(valid, warehouse.max_id(table))
+        rows = warehouse.append_numbered(valid, table)
         appended = rows.count()
-        warehouse.append(rows, table)
         # Appending only adds these rows, so the table is not counted again.
         results.append((table, before, appended, before + appended))
     return warehouse.spark.createDataFrame(
@@ -126,7 +123,7 @@ def _merge(warehouse: Warehouse, new_rows: DataFrame, table: str) -> DataFrame:
     """Number and append rows that are new to the table; returns them."""
     shared_dir(new_rows.sparkSession)
     staged = new_rows.checkpoint(eager=True)
-    warehouse.append(with_consecutive_ids(staged, warehouse.max_id(table), pinned=True), table)
+    warehouse.append_numbered(staged, table, pinned=True)
     return staged
 
 

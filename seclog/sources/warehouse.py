@@ -11,9 +11,11 @@ batch behind.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seclog.operators.ids import with_consecutive_ids
 from seclog.sources.tables import read_or_none
 
 PARTITION_COLUMN = "event_date"
+MARKS_FOLDER = "_id_marks"
 
 
 class Warehouse:
@@ -21,6 +23,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base or {})
+        self._base_max: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -74,13 +77,43 @@ class Warehouse:
             out = out.unionByName(f)
         return out
 
+    def _marks_path(self, name: str) -> str:
+        return f"{self.root}/{MARKS_FOLDER}/{name}"
+
+    def append_numbered(self, df: DataFrame, name: str, pinned: bool = False) -> DataFrame:
+        """Number rows after the table's largest id, append them, return them.
+
+        Each such append also records its row count and largest id in a
+        one-row mark, so the next load finds the largest id without reading
+        the id column of everything appended before.
+        """
+        rows = with_consecutive_ids(df, self.max_id(name), pinned=pinned)
+        self.append(rows, name)
+        mark = rows.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"))
+        mark.write.mode("append").parquet(self._marks_path(name))
+        return rows
+
     def max_id(self, name: str) -> int:
         """Largest id in a table (0 for an empty or missing table).
 
         Returned as a value, not a lazy column, so rows numbered from it keep
-        their ids after they have been appended to the same table.
+        their ids after they have been appended to the same table.  The
+        read-only base is scanned once per warehouse object.  Appended rows
+        are covered by the marks when the marked row counts add up to the
+        appended row count (a count Parquet answers from file footers);
+        otherwise, as after a load that stopped between its data and its
+        mark, the appended ids are scanned.
         """
-        df = self.read(name)
-        if df is None:
-            return 0
-        return df.agg(F.max("id")).first()[0] or 0
+        if name not in self._base_max:
+            base = self.base.get(name)
+            self._base_max[name] = 0 if base is None else (base.agg(F.max("id")).first()[0] or 0)
+        best = self._base_max[name]
+        appended = self.appended(name)
+        if appended is None:
+            return best
+        marks = read_or_none(self.spark, self._marks_path(name))
+        if marks is not None:
+            marked_rows, marked_max = marks.agg(F.sum("rows"), F.max("max_id")).first()
+            if marked_rows is not None and marked_rows == appended.count():
+                return max(best, marked_max or 0)
+        return max(best, appended.agg(F.max("id")).first()[0] or 0)

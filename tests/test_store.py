@@ -185,3 +185,25 @@ def test_directory_csv_reader(spark):
     current = {r.username: r.approved_ip for r in current_directory(scan_directory(entries)).collect()}
     assert current == {"ann": "10.0.0.9", "cy": "10.0.0.3"}
     assert read_directory_csv(spark, f"{root}/missing.csv").count() == 0
+
+
+def test_largest_id_from_marks_and_without_them(spark):
+    wh = Warehouse(spark, f"{_scratch()}/wh")
+    schema = "id long, v string, event_date date"
+    batch = spark.createDataFrame([(f"r{i}",) for i in range(25)], "v string").withColumn(
+        "event_date", F.to_date(F.lit("2026-03-02"))
+    )
+    assert wh.max_id("t") == 0
+    first = wh.append_numbered(batch, "t").select("id").toPandas()
+    assert sorted(first["id"]) == list(range(1, 26))
+    assert wh.max_id("t") == 25
+    wh.append_numbered(batch, "t")
+    assert wh.max_id("t") == 50
+    # Rows appended without a mark (as by a load that stopped before writing
+    # it) are found by scanning the ids.
+    wh.append(spark.createDataFrame([(90, "x", None)], schema), "t")
+    assert wh.max_id("t") == 90
+    third = wh.append_numbered(batch, "t").select("id").toPandas()
+    assert sorted(third["id"]) == list(range(91, 116))
+    ids = wh.read("t").select("id")
+    assert ids.distinct().count() == ids.count() == 76
