@@ -16,7 +16,16 @@ from pyspark.sql import types as T
 from seclog import schemas as S
 from seclog.operators.detect import BRUTE_FORCE_THRESHOLD
 from seclog.operators.parse import DEFAULT_YEAR, auth_events
-from seclog.streaming.common import BATCH, latest, line_stream, read_batches, run_available, write_batch
+from seclog.streaming.common import (
+    BATCH,
+    COMPACT_EVERY,
+    compact,
+    line_stream,
+    read_batches,
+    read_latest,
+    run_available,
+    write_batch,
+)
 
 
 _TOTALS = T.StructType(
@@ -41,9 +50,17 @@ def _eligible(time_col, n, first, threshold):
 
 
 class CompromiseAlerts:
-    def __init__(self, spark: SparkSession, work_dir: str, threshold: int = BRUTE_FORCE_THRESHOLD, year: int = DEFAULT_YEAR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        threshold: int = BRUTE_FORCE_THRESHOLD,
+        year: int = DEFAULT_YEAR,
+        compact_every: int | None = COMPACT_EVERY,
+    ):
         root = work_dir.rstrip("/")
         self.spark = spark
+        self.compact_every = compact_every
         self.threshold = threshold
         self.year = year
         self.failures_path = f"{root}/failures"
@@ -54,10 +71,7 @@ class CompromiseAlerts:
     def _totals(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """Current failure totals per address, optionally only for the
         addresses in ``only`` (looked up before the per-address reduction)."""
-        df = read_batches(self.spark, self.failures_path, before, schema=_TOTALS)
-        if only is not None:
-            df = df.join(only, "source_ip", "left_semi")
-        return latest(df, ["source_ip"])
+        return read_latest(self.spark, self.failures_path, ["source_ip"], before, schema=_TOTALS, only=only)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -85,6 +99,8 @@ class CompromiseAlerts:
         )
         updated = updated.checkpoint(eager=True)
         write_batch(updated.drop("pn", "pfirst"), self.failures_path, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            compact(spark, self.failures_path, ["source_ip"], batch_id)
         write_batch(successes, self.successes_path, batch_id)
 
         current = self._totals(only=successes.select("source_ip").distinct()).select("source_ip", "n", "first")
@@ -119,6 +135,10 @@ class CompromiseAlerts:
 
 
 def run_compromise_alerts(
-    spark: SparkSession, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
-    return CompromiseAlerts(spark, work_dir).run(landing_dir, max_files_per_trigger)
+    return CompromiseAlerts(spark, work_dir, compact_every=compact_every).run(landing_dir, max_files_per_trigger)

@@ -72,10 +72,66 @@ def latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(pick.alias("_v")).select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
-def updates_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function that stores each batch's updated aggregate rows."""
+# Update-mode results are folded into a snapshot every this many batches.
+COMPACT_EVERY = 32
+SNAPSHOTS = "_snapshots"
+
+
+def snapshots_path(path: str) -> str:
+    return path.rstrip("/") + SNAPSHOTS
+
+
+def read_latest(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    before: int | None = None,
+    schema: T.StructType | None = None,
+    only: DataFrame | None = None,
+) -> DataFrame | None:
+    """Latest row per key over the batches before ``before`` (all if None).
+
+    Starts from the newest snapshot taken before ``before`` and adds only the
+    batches written after it; older batch folders are pruned from the scan.
+    With ``only`` (a table of keys), other keys are dropped before the
+    per-key reduction.
+    """
+    batches = read_batches(spark, path, before, schema)
+    if batches is None:
+        return None
+    snaps = read_batches(spark, snapshots_path(path), before)
+    if snaps is not None:
+        point = snaps.agg(F.max(BATCH)).first()[0]
+        if point is not None:
+            batches = snaps.where(F.col(BATCH) == point).unionByName(batches.where(F.col(BATCH) > point))
+    if only is not None:
+        batches = batches.join(only, list(keys), "left_semi")
+    return latest(batches, keys)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int) -> None:
+    """Snapshot the latest row per key as of ``batch_id`` (inclusive).
+
+    The snapshot is written as that batch's partition of the snapshot table,
+    so taking it again after a restart replaces it with the same rows.  No
+    batch is removed; readers simply start from the newest snapshot.
+    """
+    current = read_latest(spark, path, keys, before=batch_id + 1)
+    if current is not None:
+        write_batch(current, snapshots_path(path), batch_id)
+
+
+def updates_sink(
+    path: str, keys: Sequence[str] | None = None, compact_every: int | None = COMPACT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that stores each batch's updated aggregate rows.
+
+    With ``keys``, every ``compact_every``-th batch also snapshots the result.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id)
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, path, keys, batch_id)
 
     return sink

@@ -17,7 +17,7 @@ from seclog import schemas as S
 from seclog.functions.timeparse import hour_start
 from seclog.operators import audit, detect, parse
 from seclog.operators.detect import has_traversal_marker
-from seclog.streaming.common import BATCH, latest, line_stream, read_batches, run_available, updates_sink
+from seclog.streaming.common import COMPACT_EVERY, line_stream, read_latest, run_available, updates_sink
 
 YEAR = parse.DEFAULT_YEAR
 
@@ -35,19 +35,27 @@ def _web_events(lines: DataFrame) -> DataFrame:
     return parse.web_events(lines).where(F.col("timestamp").isNotNull())
 
 
-def _run_updates(aggregated: DataFrame, work_dir: str):
+def _run_updates(
+    aggregated: DataFrame, work_dir: str, keys: list[str], compact_every: int | None = COMPACT_EVERY
+):
     checkpoint, result = _paths(work_dir)
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(updates_sink(result))
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(updates_sink(result, keys, compact_every))
     run_available(writer, checkpoint)
-    return result, aggregated.schema
+    return result, aggregated.schema, keys
 
 
-def _updates(spark: SparkSession, result, keys: list[str]) -> DataFrame:
-    path, schema = result
-    return latest(read_batches(spark, path, schema=schema), keys)
+def _updates(spark: SparkSession, result) -> DataFrame:
+    path, schema, keys = result
+    return read_latest(spark, path, keys, schema=schema)
 
 
-def run_auth_stats(spark: SparkSession, landing_dir: str, work_dir: str, year: int = YEAR) -> DataFrame:
+def run_auth_stats(
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    year: int = YEAR,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataFrame:
     """Per (address, action): count, first and last time, kept current."""
     events = _auth_events(line_stream(spark, landing_dir), year)
     agg = events.groupBy("source_ip", "action").agg(
@@ -55,35 +63,47 @@ def run_auth_stats(spark: SparkSession, landing_dir: str, work_dir: str, year: i
         F.min("timestamp").alias("first_attempt"),
         F.max("timestamp").alias("last_attempt"),
     )
-    result = _run_updates(agg, work_dir)
-    return _updates(spark, result, ["source_ip", "action"]).select(
+    result = _run_updates(agg, work_dir, ["source_ip", "action"], compact_every)
+    return _updates(spark, result).select(
         "source_ip", F.col("action").alias("auth_result"), "event_count", "first_attempt", "last_attempt"
     )
 
 
-def run_brute_force(spark: SparkSession, landing_dir: str, work_dir: str, year: int = YEAR) -> DataFrame:
+def run_brute_force(
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    year: int = YEAR,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataFrame:
     """Addresses with more than five failed logins so far."""
     events = _auth_events(line_stream(spark, landing_dir), year).where(F.col("action") == S.FAILED_LOGIN)
     agg = events.groupBy("source_ip", "target_user").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
     )
-    result = _run_updates(agg, work_dir)
-    pairs = _updates(spark, result, ["source_ip", "target_user"])
+    result = _run_updates(agg, work_dir, ["source_ip", "target_user"], compact_every)
+    pairs = _updates(spark, result)
     return detect.brute_force_from_pairs(pairs).select(
         "source_ip", "failed_attempts", "attack_start", "attack_end", "targeted_users"
     )
 
 
 def run_windowed_brute_force(
-    spark: SparkSession, landing_dir: str, work_dir: str, minutes: int = 10, threshold: int = 5, year: int = YEAR
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    minutes: int = 10,
+    threshold: int = 5,
+    year: int = YEAR,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Addresses with more than ``threshold`` failures in one fixed event-time window."""
     events = _auth_events(line_stream(spark, landing_dir), year).where(F.col("action") == S.FAILED_LOGIN)
     agg = events.groupBy(
         "source_ip", F.window("timestamp", f"{minutes} minutes").start.alias("window_start"), "target_user"
     ).agg(F.count(F.lit(1)).alias("n"))
-    result = _run_updates(agg, work_dir)
-    pairs = _updates(spark, result, ["source_ip", "window_start", "target_user"])
+    result = _run_updates(agg, work_dir, ["source_ip", "window_start", "target_user"], compact_every)
+    pairs = _updates(spark, result)
     return (
         pairs.groupBy("source_ip", "window_start")
         .agg(F.sum("n").alias("failed_attempts"), F.count_distinct("target_user").alias("distinct_users"))
@@ -98,14 +118,16 @@ def run_windowed_brute_force(
     )
 
 
-def run_traffic_timeline(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def run_traffic_timeline(
+    spark: SparkSession, landing_dir: str, work_dir: str, compact_every: int | None = COMPACT_EVERY,
+) -> DataFrame:
     """Requests, exact distinct addresses and errors per clock hour, kept current."""
     events = _web_events(line_stream(spark, landing_dir))
     agg = events.groupBy(hour_start(F.col("timestamp")).alias("timestamp_hour"), "ip").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") >= 400).alias("errors")
     )
-    result = _run_updates(agg, work_dir)
-    per_ip = _updates(spark, result, ["timestamp_hour", "ip"])
+    result = _run_updates(agg, work_dir, ["timestamp_hour", "ip"], compact_every)
+    per_ip = _updates(spark, result)
     return per_ip.groupBy("timestamp_hour").agg(
         F.sum("n").alias("total_requests"),
         F.count(F.lit(1)).alias("active_ips"),
@@ -113,7 +135,13 @@ def run_traffic_timeline(spark: SparkSession, landing_dir: str, work_dir: str) -
     )
 
 
-def run_failure_triage(spark: SparkSession, landing_dir: str, work_dir: str, directory: DataFrame) -> DataFrame:
+def run_failure_triage(
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    directory: DataFrame,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataFrame:
     """Per-address failure triage against the allow-list, kept current.
 
     ``directory`` is the current allow-list, read once as a table.
@@ -121,8 +149,8 @@ def run_failure_triage(spark: SparkSession, landing_dir: str, work_dir: str, dir
     lines = parse.lenient_lines(line_stream(spark, landing_dir).select("line"))
     failures = parse.login_attempts(lines).where(~F.col("success"))
     agg = failures.groupBy("ip", "user").agg(F.count(F.lit(1)).alias("n"))
-    result = _run_updates(agg, work_dir)
-    return audit.triage_pairs(_updates(spark, result, ["ip", "user"]), directory)
+    result = _run_updates(agg, work_dir, ["ip", "user"], compact_every)
+    return audit.triage_pairs(_updates(spark, result), directory)
 
 
 def _run_append(rows: DataFrame, work_dir: str) -> str:
@@ -136,7 +164,9 @@ def _read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def run_success_audit(spark: SparkSession, landing_dir: str, work_dir: str, directory: DataFrame) -> DataFrame:
+def run_success_audit(
+    spark: SparkSession, landing_dir: str, work_dir: str, directory: DataFrame,
+) -> DataFrame:
     """Label each successful password login against the allow-list as it arrives."""
     lines = parse.lenient_lines(line_stream(spark, landing_dir).select("line"))
     labelled = audit.audit_successes(parse.login_attempts(lines), directory)

@@ -98,9 +98,12 @@ def test_stream_auth_stats(spark):
     assert_same_rows(rows_of(got), rows_of(reports.auth_stats(events)))
 
 
-def test_stream_compromise_alerts(spark):
+@pytest.mark.parametrize("every", [None, 2])
+def test_stream_compromise_alerts(spark, every):
     df, got = _run_in_two_starts(
-        spark, _auth_rows(), lambda l, w: alerts.run_compromise_alerts(spark, l, w, max_files_per_trigger=1)
+        spark,
+        _auth_rows(),
+        lambda l, w: alerts.run_compromise_alerts(spark, l, w, max_files_per_trigger=1, compact_every=every),
     )
     events = parse.auth_events(df).where(F.col("timestamp").isNotNull())
     expected = rows_of(detect.compromise(events))
@@ -134,6 +137,35 @@ def test_stream_web_jobs(spark):
     assert_same_rows(rows_of(attacks), rows_of(detect.web_attacks(events)))
 
 
+def _run_per_chunk(spark, rows, run, parts=3):
+    """Land one chunk per start, so each start processes one micro-batch."""
+    root = tempfile.mkdtemp(prefix="seclog-stream-")
+    landing, work = f"{root}/landing", f"{root}/work"
+    df, chunks = _land(spark, rows, landing, parts)
+    got = None
+    for c in chunks:
+        c.write.mode("append").parquet(landing)
+        got = run(landing, work)
+    return df, got, work
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_snapshots_keep_update_results_exact(spark, every):
+    import os
+
+    df, got, work = _run_per_chunk(
+        spark, _auth_rows(), lambda l, w: jobs.run_brute_force(spark, l, w, compact_every=every)
+    )
+    assert os.path.isdir(f"{work}/result_snapshots")
+    events = parse.auth_events(df).where(F.col("timestamp").isNotNull())
+    assert_same_rows(rows_of(got), rows_of(detect.failure_summary(events)))
+    df, got, _ = _run_per_chunk(
+        spark, _web_rows(), lambda l, w: jobs.run_traffic_timeline(spark, l, w, compact_every=every)
+    )
+    events = parse.web_events(df).where(F.col("timestamp").isNotNull())
+    assert_same_rows(rows_of(got), rows_of(reports.traffic_timeline(events)))
+
+
 @pytest.mark.parametrize("kind", ["web", "auth"])
 def test_stream_ingest_loads_each_line_once(spark, kind):
     rows = _web_rows() if kind == "web" else _auth_rows()
