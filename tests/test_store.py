@@ -207,3 +207,15 @@ def test_largest_id_from_marks_and_without_them(spark):
     assert sorted(third["id"]) == list(range(91, 116))
     ids = wh.read("t").select("id")
     assert ids.distinct().count() == ids.count() == 76
+
+
+def test_largest_id_after_an_empty_append(spark):
+    wh = Warehouse(spark, f"{_scratch()}/wh")
+    batch = spark.createDataFrame([(f"r{i}",) for i in range(5)], "v string").withColumn(
+        "event_date", F.to_date(F.lit("2026-03-02"))
+    )
+    wh.append_numbered(batch.where(F.lit(False)), "t")
+    assert wh.max_id("t") == 0
+    got = wh.append_numbered(batch, "t").select("id").toPandas()
+    assert sorted(got["id"]) == [1, 2, 3, 4, 5]
+    assert wh.max_id("t") == 5
