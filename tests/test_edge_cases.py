@@ -252,3 +252,18 @@ def test_group_numbers_spread_a_large_group(spark):
         assert set(g["size"]) == {len(g)}
         assert list(g.sort_values("n")["v"]) == sorted(g["v"])
     assert got.loc[got["grp"] == "big", "part"].nunique() > 1
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, small_dir):
+    from seclog.plans import queries as q
+
+    jobs = (q.report_traffic_timeline, q.clean_web_utc, q.clean_auth, q.traffic_spike_baseline, q.hunt_compromise)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        by_zone = {}
+        for z in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            by_zone[z] = [sorted(map(str, job(spark, small_dir).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert by_zone["UTC"] == by_zone["America/New_York"] == by_zone["Asia/Kolkata"]
