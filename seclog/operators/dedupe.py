@@ -33,16 +33,19 @@ def dedupe_stored(stored: DataFrame, content: Sequence[str] = AUTH_COLUMNS) -> D
 def new_content(batch: DataFrame, stored: DataFrame, content: Sequence[str]) -> DataFrame:
     """Distinct batch rows whose content the stored table does not hold yet.
 
-    Both sides carry ``event_date`` (the date of the event time), which joins
-    too: on a stored table partitioned by date, dynamic partition pruning then
-    reads only the dates the batch touches.  The stored side is reduced to
-    distinct content first (map-side), so content stored many times over
-    cannot skew the join.  NULLs compare equal.
+    Both sides carry ``event_date`` (the date of the event time).  The stored
+    rows are first limited to the dates the batch holds, by a semi-join on
+    ``event_date``: on a stored table partitioned by date, dynamic partition
+    pruning then reads only those dates.  The stored side is then reduced to
+    distinct content (map-side), so content stored many times over cannot
+    skew the join.  Content NULLs compare equal; a row without a date is
+    never found stored.
     """
     keys = [*content, "event_date"]
     dated = batch.select(*content).dropDuplicates().withColumn("event_date", F.to_date("timestamp"))
-    held = stored.select(*keys).dropDuplicates()
-    cond = [dated[c].eqNullSafe(held[c]) for c in keys]
+    dates = dated.select("event_date").distinct()
+    held = stored.select(*keys).join(dates, "event_date", "left_semi").dropDuplicates()
+    cond = [dated[c].eqNullSafe(held[c]) for c in content] + [dated["event_date"] == held["event_date"]]
     return dated.join(held, cond, "left_anti")
 
 

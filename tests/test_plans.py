@@ -84,3 +84,22 @@ def test_directory_versions_use_no_window_over_a_whole_username(spark, small_dir
     windows = re.findall(r"Window \[[^\n]*", plan)
     # The only windows run over per-partition counts, keyed by the group column.
     assert windows and all("_id_group" in w for w in windows)
+
+
+def test_merge_reads_only_the_batch_dates_of_a_partitioned_table(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from seclog import schemas as S
+    from seclog.operators.dedupe import new_auth_events
+
+    auth = spark.read.parquet(f"{small_dir}/auth_events.parquet")
+    auth.write.partitionBy("event_date").parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    first_day = auth.agg(F.min("event_date")).first()[0]
+    batch = auth.where(F.col("event_date") == F.lit(first_day)).select(*S.AUTH_COLUMNS)
+    out = new_auth_events(batch, stored)
+    out.write.format("noop").mode("overwrite").save()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    stored_scans = [ln for ln in plan.split("\n") if "FileScan" in ln and "stored" in ln]
+    assert stored_scans and all("dynamicpruningexpression" in ln for ln in stored_scans)
+    assert out.count() == 0
