@@ -45,6 +45,15 @@ _ALERTS = T.StructType(
 )
 
 
+# Successful logins are stored by a hash bucket of their address, so a batch
+# reads back only the buckets of the addresses it touched.
+SUCCESS_BUCKETS = 256
+
+
+def _bucket(col: str):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(SUCCESS_BUCKETS)).cast("int")
+
+
 def _eligible(time_col, n, first, threshold):
     return (F.col(n) > threshold) & (F.col(time_col) >= F.col(first))
 
@@ -101,16 +110,20 @@ class CompromiseAlerts:
         write_batch(updated.drop("pn", "pfirst"), self.failures_path, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             compact(spark, self.failures_path, ["source_ip"], batch_id)
-        write_batch(successes, self.successes_path, batch_id)
+        bucketed = successes.withColumn("ip_bucket", _bucket("source_ip"))
+        write_batch(bucketed, self.successes_path, batch_id, ["ip_bucket"])
 
         current = self._totals(only=successes.select("source_ip").distinct()).select("source_ip", "n", "first")
         fresh = successes.join(current, "source_ip").where(_eligible("success_time", "n", "first", self.threshold))
         old = read_batches(spark, self.successes_path, before=batch_id)
         alerts = fresh.select("source_ip", "success_time", "target_user")
         if old is not None:
+            # At most SUCCESS_BUCKETS values, so they are safe to bring back.
+            touched = [r[0] for r in updated.select(_bucket("source_ip")).distinct().collect()]
+            old = old.where(F.col("ip_bucket").isin(touched))
             was = (F.coalesce(F.col("pn"), F.lit(0)) > self.threshold) & (F.col("success_time") >= F.col("pfirst"))
             newly = (
-                old.drop(BATCH)
+                old.drop(BATCH, "ip_bucket")
                 .join(updated, "source_ip")
                 .where(_eligible("success_time", "n", "first", self.threshold) & ~F.coalesce(was, F.lit(False)))
                 .select("source_ip", "success_time", "target_user")
