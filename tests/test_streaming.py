@@ -193,3 +193,21 @@ def rows_of_row(r, cols):
     from tests.helpers import _norm
 
     return [_norm(r[c]) for c in cols]
+
+
+def test_alert_for_an_earlier_success_once_failures_cross_the_threshold(spark):
+    root = tempfile.mkdtemp(prefix="seclog-stream-")
+    job = alerts.CompromiseAlerts(spark, f"{root}/work")
+
+    def batch(texts):
+        # Made-up sshd lines.
+        return spark.createDataFrame(
+            [("h1", "/var/log/auth.log", i, T0, t) for i, t in enumerate(texts)], S.RAW_LINES
+        )
+
+    ok = "Mar  2 10:00:00 h1 sshd[1]: Accepted password for ann from {} port 22 ssh2"
+    fail = "Mar  2 09:0{}:00 h1 sshd[1]: Failed password for root from {} port 22 ssh2"
+    job.process(batch([ok.format("9.9.9.1"), ok.format("9.9.9.2"), fail.format(0, "9.9.9.1")]), 0)
+    job.process(batch([fail.format(i, "9.9.9.1") for i in range(1, 6)] + [fail.format(1, "9.9.9.2")]), 1)
+    got = sorted((r.source_ip, r.failed_count, str(r.success_time)) for r in job.result().collect())
+    assert got == [("9.9.9.1", 6, "2026-03-02 10:00:00")]
