@@ -110,7 +110,8 @@ class CompromiseAlerts:
         write_batch(updated.drop("pn", "pfirst"), self.failures_path, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             compact(spark, self.failures_path, ["source_ip"], batch_id)
-        bucketed = successes.withColumn("ip_bucket", _bucket("source_ip"))
+        # One writer per bucket: at most one file per bucket and batch.
+        bucketed = successes.withColumn("ip_bucket", _bucket("source_ip")).repartition("ip_bucket")
         write_batch(bucketed, self.successes_path, batch_id, ["ip_bucket"])
 
         current = self._totals(only=successes.select("source_ip").distinct()).select("source_ip", "n", "first")
