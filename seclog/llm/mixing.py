@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from seclog.llm.words import word_count
 from seclog.session import shared_dir
 
-BLOCK_DOCS = 20_000
+BLOCK_DOCS = 4_096
 MAX_REPEATS = 3
 SEED = 20_240
 

@@ -111,7 +111,7 @@ def test_rounding_in_pairs_keeps_words_and_chances():
     assert all(abs(t / 4000 - p) < 0.05 for t, p in zip(times, shares))
 
 
-@pytest.mark.parametrize("block_docs", [20_000, 5])
+@pytest.mark.parametrize("block_docs", [4_096, 5])
 def test_mix_meets_its_targets(spark, block_docs):
     values = texts(n=300)
     docs = documents(spark, values)
