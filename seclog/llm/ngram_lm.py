@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from seclog.llm.words import words
 from seclog.session import job_dir
 
-BLOCK_BYTES = 16 << 20
-RANGE_TOKENS = 1 << 22
+BLOCK_BYTES = 4 << 20
+RANGE_TOKENS = 1 << 21
 # Words are told apart by 64-bit hashes.  The end of a text is a token of its
 # own and also the state in which the next text starts.
 END = b" "
@@ -151,7 +151,8 @@ def _requests(n_ranges: int):
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.to_pylist():
+            for row in range(batch.num_rows):
+                block = batch.slice(row, 1).to_pylist()[0]
                 automaton = BlockAutomaton(block)
                 keys, counts = automaton.keys, automaton.training_counts()
                 ranges = keys >> shift if n_ranges > 1 else np.zeros(len(keys), dtype=np.uint64)
@@ -205,18 +206,21 @@ def score_documents(docs: DataFrame, held_out: Column, strength: float = STRENGT
     text every token has the same probability.
     """
     spark = docs.sparkSession
-    path = job_dir(spark, "token_blocks")
+    folder = job_dir(spark, "language_model")
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
-    rows.mapInArrow(tokenize_blocks, _BLOCK_SQL).write.parquet(path)
-    blocks = spark.read.schema(_BLOCK_SQL).parquet(path)
+    rows.mapInArrow(tokenize_blocks, _BLOCK_SQL).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.schema(_BLOCK_SQL).parquet(f"{folder}/blocks")
     n_tokens, n_train = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first()
     n_ranges = 1 << max(0, ((n_tokens or 0) // RANGE_TOKENS).bit_length())
-    totals = (
+    totals_sql = "range bigint, block bigint, totals binary, train_words bigint"
+    (
         blocks.mapInArrow(_requests(n_ranges), "range bigint, block bigint, keys binary, counts binary")
         .groupBy("range")
-        .applyInArrow(add_up_range, "range bigint, block bigint, totals binary, train_words bigint")
-        .checkpoint()
+        .applyInArrow(add_up_range, totals_sql)
+        .write.parquet(f"{folder}/totals")
     )
+    # Parquet compresses the counts to a fraction of what a checkpoint takes.
+    totals = spark.read.schema(totals_sql).parquet(f"{folder}/totals")
     by_range = totals.groupBy("range").agg(F.max("train_words").alias("n"))
     n_distinct = by_range.agg(F.sum("n")).first()[0] or 0
 
