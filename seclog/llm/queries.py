@@ -116,13 +116,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every text's ids and of what they decode to."""
     ranks = tokenizer.load_ranks(spark, rank_file(tokenizer_dir))
-    encode, decode = tokenizer.encoder(ranks), tokenizer.decoder(ranks)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.select(
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", tokenizer.round_trip(ranks)("text").alias("t")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        tokenizer.ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.size("t.ids").cast("bigint").alias("n_tokens"),
+        tokenizer.ids_digest(F.col("t.ids")).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -13,19 +13,22 @@ has met, up to a fixed number.
 
 import base64
 import re
+import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, models, pre_tokenizers
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The two pattern engines class every character before U+0558 alike; beyond it
-# they follow different Unicode versions, and the tokenizers library decides.
-_NEWER_CHARACTERS = re.compile(r"[^\x00-\u0557]")
+# Python's own engine splits texts of characters before this one, with the
+# pattern's classes spelled out.  Later characters may have changed class
+# between Unicode versions, so there the tokenizers library splits.
+_FIRST_LATER = 0x558
+_LATER = re.compile(f"[^\\x00-{chr(_FIRST_LATER - 1)}]")
 _KNOWN_PIECES = 400_000
 _LONG_PIECE = 256
 
@@ -38,6 +41,31 @@ def byte_characters() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
+def _early_pattern() -> re.Pattern:
+    """SPLIT_PATTERN for texts without later characters."""
+    early = [chr(i) for i in range(_FIRST_LATER)]
+    letters, numbers = ("".join(c for c in early if unicodedata.category(c)[0] == kind) for kind in "LN")
+    blanks = "\t\n\v\f\r \x85\xa0"
+    return re.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{blanks}{letters}{numbers}]+"
+        rf"|[{blanks}]+(?![^{blanks}])|[{blanks}]+"
+    )
+
+
+class KnownPieces(dict):
+    """Token ids by piece; unknown ones are encoded and, unless long, kept."""
+
+    def __init__(self, model: models.BPE, table: dict[int, str]):
+        self.model, self.table = model, table
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        spelled = piece.encode().decode("latin-1").translate(self.table)
+        ids = tuple([t.id for t in self.model.tokenize(spelled)])
+        if len(piece) <= _LONG_PIECE:
+            self[piece] = ids
+        return ids
+
+
 def read_ranks(content: bytes) -> dict[bytes, int]:
     pairs = (line.split() for line in content.splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
@@ -60,43 +88,31 @@ class ByteBpe:
         ]
         self.model = models.BPE({name[t]: r for t, r in ranks.items()}, merges, ignore_merges=True)
         self.splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
-        self.pattern = regex.compile(SPLIT_PATTERN)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.pattern = _early_pattern()
+        self.known = KnownPieces(self.model, self.table)
         bytes_of = {ord(c): b for b, c in enumerate(self.characters)}
-        self.bytes_by_id = {r: n.translate(bytes_of).encode("latin-1") for n, r in zip(name.values(), ranks.values())}
+        self.bytes_by_id = {r: name[t].translate(bytes_of).encode("latin-1") for t, r in ranks.items()}
 
     def pieces(self, text: str) -> list[str]:
-        if _NEWER_CHARACTERS.search(text):
+        if _LATER.search(text):
             return [piece for piece, _ in self.splitter.pre_tokenize_str(text)]
         return self.pattern.findall(text)
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        spelled = piece.encode().decode("latin-1").translate(self.table)
-        ids = tuple(t.id for t in self.model.tokenize(spelled))
-        if len(piece) <= _LONG_PIECE:
-            if len(self.known) >= _KNOWN_PIECES:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
+    def encode(self, text: str) -> np.ndarray:
+        if len(self.known) > _KNOWN_PIECES:
+            self.known.clear()
+        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, self.pieces(text))), dtype=np.int32)
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known = self.known
-        for piece in self.pieces(text):
-            ids += known.get(piece) or self._encode_piece(piece)
-        return ids
-
-    def starts(self, text: str, ids: list[int]) -> np.ndarray:
+    def starts(self, text: str, ids: np.ndarray) -> np.ndarray:
         """Character offset of each token; a token that begins inside a
         character has that character's offset."""
         raw = np.frombuffer(text.encode(), dtype=np.uint8)
         character = np.cumsum((raw & 0xC0) != 0x80) - 1
-        sizes = np.array([len(self.bytes_by_id[i]) for i in ids], dtype=np.int64)
+        sizes = np.array([len(self.bytes_by_id[i]) for i in ids.tolist()], dtype=np.int64)
         return character[np.cumsum(sizes) - sizes].astype(np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
-        table = self.bytes_by_id
-        return b"".join([table[i] for i in ids])
+        return b"".join(map(self.bytes_by_id.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
@@ -112,9 +128,9 @@ def load_ranks(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
-def _lists(rows: list, kind: pa.DataType) -> pa.ListArray:
+def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     bounds = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    flat = np.concatenate([np.asarray(r, dtype=np.int32) for r in rows]) if rows else np.empty(0, np.int32)
+    flat = np.concatenate(rows) if rows else np.empty(0, np.int32)
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat, type=kind))
 
 
@@ -143,6 +159,20 @@ def encoder_with_offsets(ranks: bytes):
     return encode
 
 
+def round_trip(ranks: bytes):
+    """A column function from text to ids and to the bytes they decode to, in
+    one pass over the text."""
+
+    @F.arrow_udf("struct<ids array<int>, decoded binary>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        bpe = _bpe(ranks)
+        ids = [bpe.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array([bpe.decode(i.tolist()) for i in ids], pa.binary())
+        return pa.StructArray.from_arrays([_lists(ids, pa.int32()), decoded], ["ids", "decoded"])
+
+    return encode_and_decode
+
+
 def decoder(ranks: bytes):
     """A column function from token ids back to the text's bytes.
 
