@@ -9,6 +9,8 @@ there.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seclog.session import shared_dir
+
 # Lengths are summed in spans of this many, then the spans among themselves,
 # so no task has to hold the histogram of a corpus with very long documents.
 SPAN = 4096
@@ -33,7 +35,9 @@ def context_totals(histogram: DataFrame) -> DataFrame:
         F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
         "docs",
     ).withColumn("span", F.floor(F.col("n_tokens") / SPAN))
-    sizes = sizes.groupBy("span", "n_tokens").agg(F.sum("docs").alias("docs"))
+    # Both sides of the join below read it; without a checkpoint every text would be encoded twice.
+    shared_dir(histogram.sparkSession)
+    sizes = sizes.groupBy("span", "n_tokens").agg(F.sum("docs").alias("docs")).checkpoint()
     tokens = F.col("n_tokens") * F.col("docs")
     spans = sizes.groupBy("span").agg(F.sum("docs").alias("span_docs"), F.sum(tokens).alias("span_tokens"))
     later = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
