@@ -56,8 +56,10 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     """
     shared_dir(docs.sparkSession)
     order = [F.col("h1"), F.col("h2"), F.desc("doc_id"), F.col("text_id"), F.col("position")]
+    # Range partitioning reads its input twice, so the texts are hashed before.
     sorted_lines = (
         line_hashes(docs, min_chars)
+        .checkpoint()
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("run", F.spark_partition_id())

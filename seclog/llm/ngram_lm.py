@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seclog.llm.batches import hand_over_few_texts
 from seclog.llm.words import words
 from seclog.session import job_dir
 
@@ -206,6 +207,7 @@ def score_documents(docs: DataFrame, held_out: Column, strength: float = STRENGT
     text every token has the same probability.
     """
     spark = docs.sparkSession
+    hand_over_few_texts(spark)
     folder = job_dir(spark, "language_model")
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     rows.mapInArrow(tokenize_blocks, _BLOCK_SQL).write.parquet(f"{folder}/blocks")

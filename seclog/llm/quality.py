@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seclog.llm.batches import hand_over_few_texts
 from seclog.llm.words import BLANKS, words
 
 WINDOW = 5
@@ -131,7 +132,8 @@ def line_report(text: Column, rules: LineRules = LineRules()) -> Column:
     def report(texts: pa.Array) -> pa.Array:
         return pa.array([judge_text(t.as_py(), rules) for t in texts], type=_REPORT)
 
-    return report(text)
+    # Else Spark would judge every text twice, once to filter by the verdict.
+    return report.asNondeterministic()(text)
 
 
 def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -141,12 +143,14 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     A null or empty text has no words and is rejected.  Repeated rows are
     judged alike; an empty table gives no rows.
     """
+    hand_over_few_texts(docs.sparkSession)
     return docs.select("doc_id", line_report(F.col("text"), rules).alias("r")).select("doc_id", "r.*")
 
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The kept documents in the input's own columns, with ``text`` cleaned
     and ``n_chars``, if there, counted anew."""
+    hand_over_few_texts(docs.sparkSession)
     columns = docs.columns
     row = F.struct(*[F.col(c) for c in columns])
     judged = docs.select(row.alias("row"), line_report(F.col("text"), rules).alias("r")).where("r.kept")

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seclog.llm.batches import hand_over_few_texts
 from seclog.llm.components import connected_components
 from seclog.llm.words import words
 from seclog.session import shared_dir
@@ -92,6 +93,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 def _components(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     shared_dir(docs.sparkSession)
+    hand_over_few_texts(docs.sparkSession)
     prints = docs.select(
         "doc_id", F.xxhash64("text").alias("text_id"), fingerprint(F.col("text"), shingle).alias("fingerprint")
     ).checkpoint()

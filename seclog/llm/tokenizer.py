@@ -23,13 +23,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, models, pre_tokenizers
 
+from seclog.llm.batches import hand_over_few_texts
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Python's own engine splits texts of characters before this one, with the
 # pattern's classes spelled out.  Later characters may have changed class
 # between Unicode versions, so there the tokenizers library splits.
 _FIRST_LATER = 0x558
 _LATER = re.compile(f"[^\\x00-{chr(_FIRST_LATER - 1)}]")
-_KNOWN_PIECES = 400_000
+_KNOWN_PIECES = 200_000
 _LONG_PIECE = 256
 
 
@@ -124,7 +126,9 @@ def load_ranks(spark: SparkSession, path: str) -> bytes:
     """A rank file's bytes, read once on the driver and sent with the tasks.
 
     A vocabulary has a fixed size (about a megabyte), whatever the corpus.
+    Also makes the session ready to hand whole texts to the functions below.
     """
+    hand_over_few_texts(spark)
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
