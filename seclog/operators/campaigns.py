@@ -14,8 +14,7 @@ redo one round.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seclog import schemas as S
-from seclog.operators.detect import BRUTE_FORCE_THRESHOLD, failure_summary
+from seclog.operators.detect import BRUTE_FORCE_THRESHOLD, failure_pairs, failure_summary
 from seclog.session import shared_dir
 
 
@@ -29,10 +28,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.select("node", "via").dropDuplicates().checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     while True:
-        hub = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("hub_label"))
+        # Checkpointed, so that a hub or label with very many rows is split in the next join.
+        hub = edges.join(labels, "node").groupBy("via").agg(F.min("label").alias("hub_label")).checkpoint()
         reached = edges.join(hub, "via").groupBy("node").agg(F.min("hub_label").alias("cand"))
-        stepped = labels.join(reached, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label")
+        stepped = (
+            labels.join(reached, "node", "left")
+            .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"))
+            .checkpoint()
         )
         jump = stepped.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
         new = (
@@ -48,14 +50,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def attack_campaigns(auth: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD) -> DataFrame:
     """Brute-forcing addresses with a campaign id (smallest member) and size."""
-    nodes = failure_summary(auth, threshold, users=False).select(F.col("source_ip").alias("node"))
+    shared_dir(auth.sparkSession)
+    nodes = failure_summary(auth, threshold, users=False).select(F.col("source_ip").alias("node")).checkpoint()
     edges = (
-        auth.where((F.col("action") == F.lit(S.FAILED_LOGIN)) & F.col("target_user").isNotNull())
+        failure_pairs(auth)
+        .where(F.col("target_user").isNotNull())
         .select(F.col("source_ip").alias("node"), F.col("target_user").alias("via"))
         .join(nodes, "node", "left_semi")
     )
     labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("campaign_size"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("campaign_size")).checkpoint()
     return labels.join(sizes, "label").select(
         F.col("node").alias("source_ip"), F.col("label").alias("campaign_id"), "campaign_size"
     )

@@ -2,8 +2,8 @@
 
 Every detection aggregates before it joins, so a join side holds at most one
 row per address and a hot address cannot fan out.  Join strategies are left
-to adaptive execution: it broadcasts a side whose measured size is under the
-broadcast threshold and splits skewed partitions otherwise.
+to adaptive execution.  It only splits a skewed partition when both join sides
+come straight from a shuffle, so the aggregated side is checkpointed first.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.functions.text import ascii_lower
+from seclog.session import shared_dir
 
 # Path-traversal and system-file markers looked for in request URLs.
 TRAVERSAL_MARKERS = ("..", "/etc/", "/win.ini", "boot.ini")
@@ -96,11 +97,10 @@ def failure_pairs(auth: DataFrame) -> DataFrame:
 def brute_force(auth: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD) -> DataFrame:
     """Addresses with more than ``threshold`` failed logins over all history.
 
-    One aggregation with map-side partial results: each task sends one row
-    per address (count, span and its distinct users so far), so an address
-    holding most failures is still combined before the shuffle.
+    Failures are counted per (address, user) first, so each user of a very
+    busy address reaches its final row once, not once from every task.
     """
-    return failure_summary(auth, threshold).orderBy(F.desc("failed_attempts"), "source_ip")
+    return brute_force_from_pairs(failure_pairs(auth), threshold).orderBy(F.desc("failed_attempts"), "source_ip")
 
 
 def password_spray(
@@ -138,11 +138,17 @@ def password_spray(
 def compromise(auth: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD) -> DataFrame:
     """Each brute-forcing address paired with every success from it at or
     after its first failure (no upper bound; the user need not be targeted)."""
-    attackers = failure_summary(auth, threshold, users=False).select(
-        "source_ip",
-        F.col("failed_attempts").alias("failed_count"),
-        F.col("attack_start").alias("first_fail"),
-        F.col("attack_end").alias("last_fail"),
+    shared_dir(auth.sparkSession)
+    # Checkpointed, so that an address with very many successes is split in the join.
+    attackers = (
+        failure_summary(auth, threshold, users=False)
+        .select(
+            "source_ip",
+            F.col("failed_attempts").alias("failed_count"),
+            F.col("attack_start").alias("first_fail"),
+            F.col("attack_end").alias("last_fail"),
+        )
+        .checkpoint()
     )
     successes = with_action(auth, S.SUCCESSFUL_LOGIN).select(
         "source_ip", F.col("timestamp").alias("success_time"), "target_user"
