@@ -278,15 +278,15 @@ def auth_line_outcomes(lines: DataFrame, year: int = DEFAULT_YEAR, keep: Sequenc
 
 
 def unparsed_lines(web_lines: DataFrame, auth_lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Count raw lines that ingestion drops or quarantines, per log and reason."""
-    web = web_line_outcomes(web_lines.select("line")).select(F.lit("web").alias("log"), "reason")
-    auth = auth_line_outcomes(auth_lines.select("line"), year).select(F.lit("auth").alias("log"), "reason")
-    return (
-        web.unionByName(auth)
-        .where(F.col("reason").isNotNull())
-        .groupBy("log", "reason")
-        .agg(F.count(F.lit(1)).alias("line_count"))
-    )
+    """Raw lines that ingestion drops or quarantines, with position and reason."""
+    position = ["host", "source_file", "line_no", "line"]
+    web = web_line_outcomes(web_lines, keep=position).select(F.lit("web").alias("log"), *position, "reason")
+    auth = auth_line_outcomes(auth_lines, year, keep=position).select(F.lit("auth").alias("log"), *position, "reason")
+    return web.unionByName(auth).where(F.col("reason").isNotNull())
+
+
+def count_by_reason(unparsed: DataFrame) -> DataFrame:
+    return unparsed.groupBy("log", "reason").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 # ---------------------------------------------------------------------------

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seclog.operators.audit import audit_failures, audit_successes
 from seclog.operators.parse import for_ip, lenient_lines, login_attempts
+from seclog.session import shared_dir
 
 
 def live_audit(lines: DataFrame, directory: DataFrame, ip: str | None = None) -> DataFrame:
@@ -15,7 +16,9 @@ def live_audit(lines: DataFrame, directory: DataFrame, ip: str | None = None) ->
     report: ``section`` is ``failures`` (one row per address) or
     ``successes`` (one row per login).
     """
-    attempts = for_ip(login_attempts(lenient_lines(lines.select("line"))), ip)
+    shared_dir(lines.sparkSession)
+    # Both sections read the attempts; the raw text is parsed once.
+    attempts = for_ip(login_attempts(lenient_lines(lines.select("line"))), ip).checkpoint()
     failures = audit_failures(attempts, directory).select(
         F.lit("failures").alias("section"),
         "ip",

@@ -22,6 +22,8 @@ from seclog.sources.warehouse import Warehouse
 WEB_TABLE = "web_requests"
 AUTH_TABLE = "auth_events"
 WEB_QUARANTINE = "quarantine_web_lines"
+# Row counts of both stored tables after each load.
+LOAD_REPORT = "load_report"
 AUTH_QUARANTINE = "quarantine_auth_lines"
 LINE_POSITION = ["host", "source_file", "line_no"]
 MISSING_VALUE = "missing_value"
@@ -75,6 +77,7 @@ def _load(
     )
     rows = warehouse.append_numbered(good, table, pinned=True)
     counts = warehouse.counts([WEB_TABLE, AUTH_TABLE])
+    counts.withColumn("loaded_table", F.lit(table)).write.mode("append").parquet(warehouse.path(LOAD_REPORT))
     return LoadResult(appended=rows, quarantined=bad, counts=counts)
 
 

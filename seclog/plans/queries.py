@@ -125,7 +125,11 @@ def filter_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.unparsed_lines(tables.web_lines(spark, data_dir), tables.auth_lines(spark, data_dir), YEAR)
+    """Keep the raw lines that ingestion would not store, and count them by reason."""
+    path = f"{job_dir(spark, 'unparsed_lines')}/quarantined_lines"
+    lines = parse.unparsed_lines(tables.web_lines(spark, data_dir), tables.auth_lines(spark, data_dir), YEAR)
+    lines.write.parquet(path)
+    return parse.count_by_reason(spark.read.parquet(path))
 
 
 def dedupe_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,15 +276,22 @@ def directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_directory(entries: DataFrame, requests: DataFrame, out: str) -> DataFrame:
+    """Store the directory with the accepted requests after its own rows; returns the added rows."""
+    added = directory.add_employees(entries, requests).checkpoint()
+    entries.select(*added.columns).write.parquet(f"{out}/directory_entries")
+    added.write.mode("append").parquet(f"{out}/directory_entries")
+    return added
+
+
 def directory_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append accepted submissions to a stored copy of the directory; list refusals."""
     entries = tables.directory_entries(spark, data_dir)
     requests = tables.directory_requests(spark, data_dir)
     out = job_dir(spark, "directory_add")
-    added = directory.add_employees(entries, requests)
-    added.write.mode("append").parquet(f"{out}/directory_entries")
+    added = _stored_directory(entries, requests, out)
     directory.refused_requests(requests).write.mode("overwrite").parquet(f"{out}/refused_requests")
-    return spark.read.parquet(f"{out}/directory_entries")
+    return added
 
 
 def directory_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +299,7 @@ def directory_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = tables.directory_entries(spark, data_dir)
     requests = tables.directory_requests(spark, data_dir)
     out = job_dir(spark, "directory_maintenance")
-    directory.add_employees(entries, requests).write.mode("append").parquet(f"{out}/directory_additions")
+    _stored_directory(entries, requests, out)
     directory.refused_requests(requests).write.mode("overwrite").parquet(f"{out}/refused_requests")
     current = directory.maintained_directory(entries, requests)
     current.write.mode("overwrite").parquet(f"{out}/directory_current")
