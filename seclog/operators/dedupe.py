@@ -17,17 +17,12 @@ def dedupe_raw_lines(lines: DataFrame) -> DataFrame:
 def dedupe_stored(stored: DataFrame, content: Sequence[str] = AUTH_COLUMNS) -> DataFrame:
     """Keep the first-loaded (smallest id) row of each group of equal content.
 
-    NULLs compare equal.  ``min_by`` is a partial aggregate, so a group of
-    copies holding a large share of the table is still merged map-side.
+    NULLs compare equal.  The other columns, such as the date of the event
+    time, follow from the content, so grouping by them too changes no group
+    and leaves one number to aggregate, which needs no sort.
     """
     others = [c for c in stored.columns if c not in content and c != "id"]
-    first = F.min_by(F.struct("id", *others), F.col("id"))
-    return (
-        stored.groupBy(*content)
-        .agg(first.alias("_first"))
-        .select(F.col("_first.id").alias("id"), *content, *[F.col("_first")[c].alias(c) for c in others])
-        .select(stored.columns)
-    )
+    return stored.groupBy(*content, *others).agg(F.min("id").alias("id")).select(stored.columns)
 
 
 def new_content(batch: DataFrame, stored: DataFrame, content: Sequence[str]) -> DataFrame:

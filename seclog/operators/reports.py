@@ -157,13 +157,17 @@ def approx_active_ips_by_hour(web: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_distinct_targeted_users(auth: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per address with failed logins: exact count and an estimate of distinct users."""
+def approx_distinct_targeted_users(auth: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Per address with failed logins: exact count and an estimate of distinct users.
+
+    The sketch starts small and grows with the users it has seen, so millions
+    of addresses with few users each take little memory.
+    """
     return (
         auth.where(F.col("action") == F.lit(S.FAILED_LOGIN))
         .groupBy("source_ip")
         .agg(
             F.count(F.lit(1)).alias("failed_attempts"),
-            F.approx_count_distinct("target_user", rsd).alias("users_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("target_user", log2_registers)).alias("users_estimate"),
         )
     )
