@@ -75,8 +75,7 @@ def test_each_line_pattern_runs_once(spark, small_dir):
 def test_windows_are_partitioned(spark, small_dir):
     for job in (q.directory_history, q.traffic_spike_baseline, q.hunt_compromise):
         plan = plan_of(job(spark, small_dir))
-        for m in re.finditer(r"Window \[[^\n]*\]", plan):
-            assert "partition" not in m.group(0) or "], [" in m.group(0)
+        assert not re.search(r"Window \[[^\n]*\n(?:[^\n]*Sort[^\n]*\n)?[^\n]*Exchange SinglePartition", plan)
 
 
 def test_directory_versions_use_no_window_over_a_whole_username(spark, small_dir):
@@ -100,6 +99,7 @@ def test_merge_reads_only_the_batch_dates_of_a_partitioned_table(spark, small_di
     out = new_auth_events(batch, stored)
     out.write.format("noop").mode("overwrite").save()
     plan = out._jdf.queryExecution().executedPlan().toString()
-    stored_scans = [ln for ln in plan.split("\n") if "FileScan" in ln and "stored" in ln]
+    # Only the stored table has partition columns to filter by.
+    stored_scans = [ln for ln in plan.split("\n") if "FileScan" in ln and "PartitionFilters: []" not in ln]
     assert stored_scans and all("dynamicpruningexpression" in ln for ln in stored_scans)
     assert out.count() == 0
