@@ -25,6 +25,8 @@ from seclog.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 N_SHARDS = 40
+# What a stored record takes besides its text.
+RECORD_BYTES = 16
 
 SITE_RULES = (
     url_filter.site_rule("org", "/", url_filter.ALLOW),
@@ -78,7 +80,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return sharding.assign_shards(docs, F.xxhash64("text"), N_SHARDS).select(
         "doc_id",
-        "size",
+        (F.col("size") + RECORD_BYTES).alias("size"),
         "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
