@@ -10,6 +10,7 @@ partial aggregation, which keeps a hot address from landing whole on one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seclog import schemas as S
 from seclog.operators.detect import BRUTE_FORCE_THRESHOLD, sorted_join
 
 RISK_CRITICAL = "CRITICAL - ANOMALOUS IP TARGETING EMPLOYEE ACCOUNT"
@@ -113,3 +114,33 @@ def audit_successes(attempts: DataFrame, directory: DataFrame) -> DataFrame:
         F.when(approved, F.col("employee_name")).alias("employee_name"),
         F.when(approved, F.col("department")).alias("department"),
     )
+
+
+def access_review(directory: DataFrame, stored: DataFrame) -> DataFrame:
+    """How each allow-listed account really logs in.
+
+    Counts logins from the approved address and from others, names the address
+    used most (ties to the smallest) and the last login.  An account without
+    logins has zero counts.  ``stored`` are stored auth events; copies of a
+    login loaded twice count once.
+    """
+    logins = (
+        stored.where(F.col("action") == S.SUCCESSFUL_LOGIN)
+        .select(*S.AUTH_COLUMNS)
+        .distinct()
+        .groupBy(F.col("target_user").alias("username"), "source_ip")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("last"))
+    )
+    approved = F.col("source_ip") == F.col("approved_ip")
+    return (
+        directory.select("username", "approved_ip")
+        .join(logins, "username", "left")
+        .groupBy("username", "approved_ip")
+        .agg(
+            F.coalesce(F.sum(F.when(approved, F.col("n"))), F.lit(0)).alias("approved_logins"),
+            F.coalesce(F.sum(F.when(~approved, F.col("n"))), F.lit(0)).alias("other_logins"),
+            F.count_if(~approved).alias("other_addresses"),
+            F.min(F.when(F.col("n").isNotNull(), F.struct(-F.col("n"), "source_ip")))["source_ip"].alias("main_address"),
+            F.max("last").alias("last_login"),
+        )
+    )

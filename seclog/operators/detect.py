@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.functions.text import ascii_lower
+from seclog.functions.timeparse import hour_start
 from seclog.session import shared_dir
 
 # Path-traversal and system-file markers looked for in request URLs.
@@ -236,3 +237,53 @@ def compromised_accounts(auth: DataFrame, directory: DataFrame, threshold: int =
         "approved_ip",
         (F.col("source_ip") == F.col("approved_ip")).alias("from_approved_ip"),
     )
+
+
+def web_scanners(web: DataFrame, threshold: int = 5) -> DataFrame:
+    """Addresses refused (status 400 to 499) on more than ``threshold`` distinct
+    paths within one clock hour: a search for hidden content.
+
+    A path is the url before its first ``?``.  Requests are first counted per
+    path, so a busy scanner is added up from many tasks.
+    """
+    refused = F.col("status").between(400, 499)
+    per_path = (
+        web.where(F.col("timestamp").isNotNull())
+        .groupBy(
+            "ip",
+            hour_start(F.col("timestamp")).alias("hour_bucket"),
+            F.when(refused, F.substring_index("url", "?", 1)).alias("path"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(refused).alias("refused"))
+    )
+    hourly = per_path.groupBy("ip", "hour_bucket").agg(
+        F.count("path").alias("refused_paths"),
+        F.sum("refused").alias("refused_requests"),
+        F.sum("n").alias("total_requests"),
+    )
+    return hourly.where(F.col("refused_paths") > threshold).orderBy(F.desc("refused_paths"), "ip", "hour_bucket")
+
+
+def first_seen_logins(new_events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Successful logins from an address the account never used in the stored history.
+
+    One row per new (account, address) with its first login, its number of
+    logins and how many addresses the account was known to use.  Both sides
+    are reduced to one row per pair before they meet.
+    """
+    pair = ["target_user", "source_ip"]
+    new = (
+        with_action(new_events, S.SUCCESSFUL_LOGIN)
+        .where(F.col("timestamp").isNotNull())
+        .groupBy(*pair)
+        .agg(F.min("timestamp").alias("first_login"), F.count(F.lit(1)).alias("logins"))
+    )
+    known = (
+        with_action(stored, S.SUCCESSFUL_LOGIN).where(F.col("target_user").isNotNull()).select(*pair).distinct()
+    )
+    addresses = known.groupBy("target_user").agg(F.count("source_ip").alias("known_addresses"))
+    return (
+        new.join(known, pair, "left_anti")
+        .join(addresses, "target_user", "left")
+        .select(*pair, "first_login", "logins", F.coalesce("known_addresses", F.lit(0)).alias("known_addresses"))
+    )

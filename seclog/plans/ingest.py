@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.operators.dedupe import new_auth_events, new_web_requests
-from seclog.operators.parse import BAD_TIME, DEFAULT_YEAR, auth_line_outcomes, web_line_outcomes
+from seclog.operators.parse import BAD_TIME, DEFAULT_YEAR, NO_ACTION, NO_MATCH, auth_line_outcomes, web_line_outcomes
 from seclog.session import shared_dir
 from seclog.sources.warehouse import Warehouse
 
@@ -34,6 +34,8 @@ class LoadResult:
     appended: DataFrame
     quarantined: DataFrame
     counts: DataFrame
+    # What became of the lines of each source file.
+    files: DataFrame
 
 
 def _all_set(cols: list[str]) -> Column:
@@ -78,7 +80,18 @@ def _load(
     rows = warehouse.append_numbered(good, table, pinned=True)
     counts = warehouse.counts([WEB_TABLE, AUTH_TABLE])
     counts.withColumn("loaded_table", F.lit(table)).write.mode("append").parquet(warehouse.path(LOAD_REPORT))
-    return LoadResult(appended=rows, quarantined=bad, counts=counts)
+    return LoadResult(appended=rows, quarantined=bad, counts=counts, files=_lines_by_file(staged))
+
+
+def _lines_by_file(staged: DataFrame) -> DataFrame:
+    """Lines read, stored, rejected (parsed, but not valid) and dropped, per file."""
+    dropped = F.coalesce(F.col("reason").isin(NO_MATCH, NO_ACTION), F.lit(False))
+    return staged.groupBy("host", "source_file").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("reason").isNull()).alias("rows_stored"),
+        F.count_if(F.col("reason").isNotNull() & ~dropped).alias("lines_rejected"),
+        F.count_if(dropped).alias("lines_dropped"),
+    )
 
 
 def ingest_web_lines(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> LoadResult:
@@ -100,6 +113,19 @@ def ingest_auth_lines(
     return _load(warehouse, outcomes, required, S.AUTH_COLUMNS, AUTH_TABLE, AUTH_QUARANTINE, strict)
 
 
+def load_log_files(
+    warehouse: Warehouse, web_lines: DataFrame, auth_lines: DataFrame, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Load the lines of plain log files and report on every file.
+
+    The lines come from ``sources.logs.read_log_files`` or ``read_log_folder``.
+    Loading into a warehouse that already holds rows adds to them.
+    """
+    web = ingest_web_lines(warehouse, web_lines).files
+    auth = ingest_auth_lines(warehouse, auth_lines, year).files
+    return web.select(F.lit("web").alias("log"), "*").unionByName(auth.select(F.lit("auth").alias("log"), "*"))
+
+
 def append_batches(warehouse: Warehouse, web_batch: DataFrame, auth_batch: DataFrame) -> DataFrame:
     """Append valid cleaned web and auth events to their tables, without deduplication.
 

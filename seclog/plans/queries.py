@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.operators import audit, campaigns, classifier, dedupe, detect, directory, heavy_hitters, parse, profile
-from seclog.operators import reports
+from seclog.operators import reports, sessions
 from seclog.operators.ids import next_ids
 from seclog.plans import export, hunt, ingest, refresh
 from seclog.plans.audit import live_audit as run_live_audit
@@ -203,6 +203,22 @@ def cross_log_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.cross_log_attackers(tables.auth_events(spark, data_dir), tables.web_requests(spark, data_dir))
 
 
+def hunt_web_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detect.web_scanners(tables.web_requests(spark, data_dir))
+
+
+def first_seen_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return detect.first_seen_logins(_auth_events_from_lines(spark, data_dir), tables.auth_events(spark, data_dir))
+
+
+def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_durations(tables.session_lines(spark, data_dir), YEAR)
+
+
+def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.access_review(_current_directory(spark, data_dir), tables.auth_events(spark, data_dir))
+
+
 def compromised_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     current = directory.maintained_directory(
         tables.directory_entries(spark, data_dir), tables.directory_requests(spark, data_dir)

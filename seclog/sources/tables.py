@@ -12,6 +12,7 @@ from seclog.schemas import DIRECTORY_FIELDS, RAW_LINES, STORED_AUTH_COLUMNS, STO
 
 WEB_LINES = "web_lines"
 AUTH_LINES = "auth_lines"
+SESSION_LINES = "session_lines"
 WEB_REQUESTS = "web_requests"
 AUTH_EVENTS = "auth_events"
 DIRECTORY_ENTRIES = "directory_entries"
@@ -49,6 +50,10 @@ def auth_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, AUTH_LINES).select(*RAW_LINES.fieldNames())
 
 
+def session_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SESSION_LINES).select(*RAW_LINES.fieldNames())
+
+
 def web_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WEB_REQUESTS).select(*STORED_WEB_COLUMNS)
 

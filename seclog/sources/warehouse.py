@@ -46,8 +46,12 @@ class Warehouse:
         return self.read(name) is not None
 
     def append(self, df: DataFrame, name: str) -> None:
-        """Append rows, creating the table if it is absent."""
-        df.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path(name))
+        """Append rows, creating the table if it is absent.
+
+        Rows are first dealt by date, so the number of files follows the dates
+        and their size, not the number of tasks; a very large date is split.
+        """
+        df.hint("rebalance", F.col(PARTITION_COLUMN)).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partitioned: bool = False) -> None:
         writer = df.write.mode("overwrite")
