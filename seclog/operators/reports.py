@@ -171,3 +171,19 @@ def approx_distinct_targeted_users(auth: DataFrame, log2_registers: int = 14) ->
             F.hll_sketch_estimate(F.hll_sketch_agg("target_user", log2_registers)).alias("users_estimate"),
         )
     )
+
+
+def approx_top_failure_ips(auth: DataFrame, k: int = 20, max_counters: int = 10_000) -> DataFrame:
+    """At most ``k`` addresses with the most failed logins, with estimated counts.
+
+    Spark's frequent-items sketch holds at most ``max_counters`` addresses in
+    any task; with the default every estimate is within 0.03% of all failures.
+    Addresses rarer than that cannot be told apart once there are more of them
+    than counters, and are left out even if fewer than ``k`` rows remain.
+    """
+    failures = auth.where(F.col("action") == F.lit(S.FAILED_LOGIN))
+    top = failures.agg(F.expr(f"approx_top_k(source_ip, {k}, {max_counters})").alias("top"))
+    return (
+        top.select(F.inline("top").alias("source_ip", "failed_estimate"))
+        .orderBy(F.desc("failed_estimate"), "source_ip")
+    )

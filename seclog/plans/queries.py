@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog import schemas as S
-from seclog.operators import audit, campaigns, classifier, dedupe, detect, directory, heavy_hitters, parse, profile
+from seclog.operators import audit, campaigns, classifier, dedupe, detect, directory, parse, profile
 from seclog.operators import reports, sessions
 from seclog.operators.ids import next_ids
 from seclog.plans import export, hunt, ingest, refresh
@@ -196,7 +196,7 @@ def approx_distinct_targeted_users(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_top_failure_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heavy_hitters.approx_top_failure_ips(tables.auth_events(spark, data_dir))
+    return reports.approx_top_failure_ips(tables.auth_events(spark, data_dir))
 
 
 def cross_log_attackers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from seclog.streaming.common import (
     line_stream,
     read_batches,
     read_latest,
-    run_available,
+    run_stream,
     write_batch,
 )
 
@@ -134,7 +134,7 @@ class CompromiseAlerts:
 
     def run(self, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
         lines = line_stream(self.spark, landing_dir, max_files_per_trigger)
-        run_available(lines.writeStream.foreachBatch(self.process), self.checkpoint)
+        run_stream(self.spark, lines.writeStream.foreachBatch(self.process), self.checkpoint)
         return self.result()
 
     def result(self) -> DataFrame:

@@ -13,17 +13,32 @@ from seclog.sources.tables import read_or_none
 BATCH = "batch_id"
 
 
+# Session settings that every streaming job follows.
+INTERVAL = "seclog.streaming.interval"
+FILES_PER_BATCH = "seclog.streaming.filesPerBatch"
+
+
 def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Shipped raw lines as a stream, files taken in arrival order."""
-    reader = spark.readStream.schema(RAW_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    """Shipped raw lines as a stream, files taken in arrival order.
+
+    A batch takes at most ``max_files_per_trigger`` files, by default what
+    ``seclog.streaming.filesPerBatch`` says (1000), so a first run over a long
+    history is many batches of bounded size.
+    """
+    files = max_files_per_trigger or int(spark.conf.get(FILES_PER_BATCH, "1000"))
+    return spark.readStream.schema(RAW_LINES).option("maxFilesPerTrigger", files).parquet(landing_dir)
+
 
+def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Run a streaming job; its progress is checkpointed.
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Process everything that has arrived, then stop; progress is checkpointed."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    It processes everything that has arrived, then stops.  With
+    ``seclog.streaming.interval`` set (such as ``1 minute``) it goes on
+    instead, one batch an interval, until the query is stopped.
+    """
+    interval = spark.conf.get(INTERVAL, None)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", checkpoint).start()
     query.awaitTermination()
     err = query.exception()
     if err is not None:

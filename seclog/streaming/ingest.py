@@ -15,7 +15,7 @@ from seclog.operators.ids import with_consecutive_ids
 from seclog.operators.parse import DEFAULT_YEAR, auth_line_outcomes, web_line_outcomes
 from seclog.plans.ingest import LINE_POSITION, stage_outcomes
 from seclog.session import shared_dir
-from seclog.streaming.common import BATCH, line_stream, read_batches, run_available, write_batch
+from seclog.streaming.common import BATCH, line_stream, read_batches, run_stream, write_batch
 
 
 class StreamingTable:
@@ -76,7 +76,7 @@ def _loader(table: StreamingTable, outcomes_of, required: list[str], columns: li
 
 def _run(spark, landing_dir, table, load, checkpoint, max_files_per_trigger) -> DataFrame:
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    run_available(lines.writeStream.foreachBatch(load), checkpoint)
+    run_stream(spark, lines.writeStream.foreachBatch(load), checkpoint)
     appended = table.appended()
     if appended is None:
         raise RuntimeError("nothing has been loaded yet")

@@ -17,7 +17,7 @@ from seclog import schemas as S
 from seclog.functions.timeparse import hour_start
 from seclog.operators import audit, detect, parse
 from seclog.operators.detect import has_traversal_marker
-from seclog.streaming.common import COMPACT_EVERY, line_stream, read_latest, run_available, updates_sink
+from seclog.streaming.common import COMPACT_EVERY, line_stream, read_latest, run_stream, updates_sink
 
 YEAR = parse.DEFAULT_YEAR
 
@@ -40,7 +40,7 @@ def _run_updates(
 ):
     checkpoint, result = _paths(work_dir)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(updates_sink(result, keys, compact_every))
-    run_available(writer, checkpoint)
+    run_stream(aggregated.sparkSession, writer, checkpoint)
     return result, aggregated.schema, keys
 
 
@@ -156,7 +156,8 @@ def run_failure_triage(
 def _run_append(rows: DataFrame, work_dir: str) -> str:
     """Stateless rows to a Parquet file sink; its commit log makes it exactly-once."""
     checkpoint, result = _paths(work_dir)
-    run_available(rows.writeStream.outputMode("append").format("parquet").option("path", result), checkpoint)
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", result)
+    run_stream(rows.sparkSession, writer, checkpoint)
     return result
 
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 from pyspark.sql import functions as F
 
-from seclog.operators import classifier, heavy_hitters
+from seclog.operators import classifier, reports
 from seclog.plans import queries as q
 
 
@@ -60,14 +60,14 @@ def test_approx_top_failure_ips(spark, data_dir):
     assert all(ip in listed for ip, c in counts.items() if c > twentieth + 0.002 * n)
 
 
-def test_frequent_items_bound_with_a_hot_key(spark):
-    # A hot key holding a third of the rows among many rare keys.
-    keys = ["hot"] * 3000 + [f"k{i % 2500}" for i in range(6000)]
-    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(7)
-    got = {r.key: r.estimate for r in heavy_hitters.frequent_items(df, "k", capacity=99).collect()}
-    exact = Counter(keys)
-    assert all(0 <= exact[k] - e <= len(keys) / 100 for k, e in got.items())
-    assert got["hot"] >= 3000 - len(keys) / 100
+def test_top_failure_ips_bound_with_a_hot_address(spark):
+    # A hot address holding a third of the rows among many more rare ones than there are counters.
+    ips = ["hot"] * 30_000 + [f"k{i % 25_000}" for i in range(60_000)]
+    rows = spark.createDataFrame([(ip, "Failed Login") for ip in ips], "source_ip string, action string").repartition(7)
+    got = {r.source_ip: r.failed_estimate for r in reports.approx_top_failure_ips(rows).collect()}
+    exact = Counter(ips)
+    assert abs(got["hot"] - exact["hot"]) <= len(ips) / 1000
+    assert all(abs(exact[ip] - n) <= len(ips) / 1000 for ip, n in got.items())
 
 
 def test_attack_campaigns_match_union_find(spark, data_dir):

@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch counterparts, across a stop and restart."""
 
 import tempfile
+import threading
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -211,3 +213,29 @@ def test_alert_for_an_earlier_success_once_failures_cross_the_threshold(spark):
     job.process(batch([fail.format(i, "9.9.9.1") for i in range(1, 6)] + [fail.format(1, "9.9.9.2")]), 1)
     got = sorted((r.source_ip, r.failed_count, str(r.success_time)) for r in job.result().collect())
     assert got == [("9.9.9.1", 6, "2026-03-02 10:00:00")]
+
+
+def test_with_an_interval_a_job_takes_files_that_arrive_later(spark):
+    rows = _web_rows()
+    root = tempfile.mkdtemp(prefix="seclog-test-")
+    landing, result = f"{root}/landing", []
+    spark.createDataFrame(rows[:10], S.RAW_LINES).write.parquet(landing)
+    spark.conf.set("seclog.streaming.interval", "1 second")
+    try:
+        job = threading.Thread(target=lambda: result.append(jobs.run_web_attacks(spark, landing, f"{root}/work").count()))
+        job.start()
+        landed, deadline = False, time.time() + 60
+        while job.is_alive() and time.time() < deadline:
+            for query in spark.streams.active:
+                seen = sum(p["numInputRows"] for p in query.recentProgress)
+                if seen >= 10 and not landed:
+                    spark.createDataFrame(rows[10:], S.RAW_LINES).write.mode("append").parquet(landing)
+                    landed = True
+                if seen >= len(rows):
+                    query.stop()
+            time.sleep(0.5)
+        job.join(10)
+    finally:
+        spark.conf.unset("seclog.streaming.interval")
+    expected = detect.web_attacks(parse.web_events(spark.createDataFrame(rows, S.RAW_LINES))).count()
+    assert landed and result == [expected]
