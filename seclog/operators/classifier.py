@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seclog.operators.profile import ip_threat_summary
+from seclog.session import shared_dir
 
 FEATURES = [
     "log_failed",
@@ -74,5 +75,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def ip_verdict_classifier(auth: DataFrame, web: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Train on all labelled addresses and score every address."""
-    feats = address_features(auth, web, verdicts)
+    shared_dir(auth.sparkSession)
+    # Fitting and scoring both read the profile; it is built once.
+    feats = address_features(auth, web, verdicts).checkpoint()
     return score(fit(feats), feats)

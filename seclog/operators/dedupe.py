@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seclog.schemas import AUTH_COLUMNS, RAW_LINES, WEB_COLUMNS
+from seclog.session import shared_dir
 
 
 def dedupe_raw_lines(lines: DataFrame) -> DataFrame:
@@ -35,10 +36,16 @@ def new_content(batch: DataFrame, stored: DataFrame, content: Sequence[str]) ->
     distinct content (map-side), so content stored many times over cannot
     skew the join.  Content NULLs compare equal; a row without a date is
     never found stored.
+
+    The distinct batch is checkpointed, as its dates and its rows are both
+    needed and a batch is often raw text still to be parsed.
     """
+    shared_dir(batch.sparkSession)
     keys = [*content, "event_date"]
-    dated = batch.select(*content).dropDuplicates().withColumn("event_date", F.to_date("timestamp"))
-    dates = dated.select("event_date").distinct()
+    dated = batch.select(*content).dropDuplicates().withColumn("event_date", F.to_date("timestamp")).checkpoint()
+    first = dated.agg(F.min("event_date")).first()[0]
+    # Spark prunes the stored dates only by a side that has a filter of its own.
+    dates = dated.where(F.col("event_date") >= F.lit(first)).select("event_date").distinct()
     held = stored.select(*keys).join(dates, "event_date", "left_semi").dropDuplicates()
     cond = [dated[c].eqNullSafe(held[c]) for c in content] + [dated["event_date"] == held["event_date"]]
     return dated.join(held, cond, "left_anti")

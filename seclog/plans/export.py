@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from seclog.operators.detect import web_attacks
+from seclog.operators.ids import with_group_numbers
 from seclog.operators.reports import auth_stats, traffic_timeline
+from seclog.session import shared_dir
 from seclog.sources.csvfiles import read_csv, write_csv
 
 TRAFFIC_TIMELINE = "tableau_traffic_timeline"
@@ -37,42 +38,27 @@ def export_dashboards(web: DataFrame, auth: DataFrame, out_dir: str) -> DataFram
 def read_back_lines(spark: SparkSession, out_dir: str, names: list[str] | None = None) -> DataFrame:
     """Data lines of written datasets as (dataset, line_no, text), in written order.
 
-    Each part file is read whole by one task (a part file is one task's
-    output, so its size is bounded), split into lines, and its header line
-    dropped; line numbers continue across part files in name order using a
-    per-file line count, which has one row per file.
+    Files are read line by line, so a large file is split over tasks.  Lines are
+    numbered by file name and place; each file's first line, its header, is
+    dropped before.
     """
     names = names or [TRAFFIC_TIMELINE, SSH_ATTACKS, WEB_ATTACKS]
-    frames = []
+    shared_dir(spark)
+    lines = None
     for name in names:
-        files = spark.read.text(f"{out_dir.rstrip('/')}/{name}", wholetext=True).select(
-            F.lit(name).alias("dataset"), F.col("_metadata.file_name").alias("file"), "value"
+        one = spark.read.text(f"{out_dir.rstrip('/')}/{name}", lineSep="\n").select(
+            F.lit(name).alias("dataset"),
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("text"),
         )
-        frames.append(files)
-    files = frames[0]
-    for f in frames[1:]:
-        files = files.unionByName(f)
-    lines = files.select(
-        "dataset",
-        "file",
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "text"),
-    ).where(F.col("pos") > 0)
-    per_file = lines.groupBy("dataset", "file").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_file.select(
-        "dataset",
-        "file",
-        F.coalesce(
-            F.sum("n").over(
-                Window.partitionBy("dataset").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("before"),
-    )
-    return (
-        lines.join(offsets, ["dataset", "file"])
-        .select("dataset", (F.col("before") + F.col("pos")).cast("bigint").alias("line_no"), "text")
-        .orderBy("dataset", "line_no")
-    )
+        lines = one if lines is None else lines.unionByName(one)
+    lines = lines.checkpoint()
+    headers = lines.where("block = 0").groupBy("dataset", "file", "block").agg(F.min("place").alias("place"))
+    data = lines.join(headers, ["dataset", "file", "block", "place"], "left_anti")
+    numbered = with_group_numbers(data, "dataset", ["file", "block", "place"], "line_no")
+    return numbered.select("dataset", "line_no", "text").orderBy("dataset", "line_no")
 
 
 def dataset_row_counts(spark: SparkSession, out_dir: str, schemas: dict) -> DataFrame:

@@ -64,7 +64,8 @@ def _load(
     columns: list[str],
     table: str,
     quarantine: str,
-    strict: bool = False,
+    strict: bool,
+    load: str | None,
 ) -> LoadResult:
     shared_dir(outcomes.sparkSession)
     staged = stage_outcomes(outcomes, required).checkpoint(eager=True)
@@ -73,13 +74,14 @@ def _load(
         if bad_times:
             raise ValueError("batch holds lines with an invalid time; nothing was loaded")
     bad = staged.where(F.col("reason").isNotNull()).select(*LINE_POSITION, "line", "reason")
-    bad.write.mode("append").parquet(warehouse.path(quarantine))
+    warehouse.write_load(bad, warehouse.path(quarantine), load)
     good = staged.where(F.col("reason").isNull()).select(*columns).withColumn(
         "event_date", F.to_date("timestamp")
     )
-    rows = warehouse.append_numbered(good, table, pinned=True)
+    rows = warehouse.append_numbered(good, table, pinned=True, load=load)
     counts = warehouse.counts([WEB_TABLE, AUTH_TABLE])
-    counts.withColumn("loaded_table", F.lit(table)).write.mode("append").parquet(warehouse.path(LOAD_REPORT))
+    if load is None:  # A stream's many small loads would count the whole tables each time.
+        counts.withColumn("loaded_table", F.lit(table)).write.mode("append").parquet(warehouse.path(LOAD_REPORT))
     return LoadResult(appended=rows, quarantined=bad, counts=counts, files=_lines_by_file(staged))
 
 
@@ -94,23 +96,30 @@ def _lines_by_file(staged: DataFrame) -> DataFrame:
     )
 
 
-def ingest_web_lines(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> LoadResult:
+def ingest_web_lines(
+    warehouse: Warehouse, lines: DataFrame, strict: bool = False, load: str | None = None
+) -> LoadResult:
     """Parse, type, validate, number and append a batch of access lines.
 
     Lines that cannot be stored go to the quarantine table with their
     position and reason; with ``strict`` a bad time fails the whole batch.
+    A named ``load`` that runs again replaces its earlier rows.
     """
     outcomes = web_line_outcomes(lines, keep=[*LINE_POSITION, "line"])
-    return _load(warehouse, outcomes, S.WEB_COLUMNS, S.WEB_COLUMNS, WEB_TABLE, WEB_QUARANTINE, strict)
+    return _load(warehouse, outcomes, S.WEB_COLUMNS, S.WEB_COLUMNS, WEB_TABLE, WEB_QUARANTINE, strict, load)
 
 
 def ingest_auth_lines(
-    warehouse: Warehouse, lines: DataFrame, year: int = DEFAULT_YEAR, strict: bool = False
+    warehouse: Warehouse,
+    lines: DataFrame,
+    year: int = DEFAULT_YEAR,
+    strict: bool = False,
+    load: str | None = None,
 ) -> LoadResult:
     """Parse, classify, fill defaults, validate, number and append SSH lines."""
     outcomes = auth_line_outcomes(lines, year, keep=[*LINE_POSITION, "line"])
     required = ["timestamp", "source_ip", "action"]
-    return _load(warehouse, outcomes, required, S.AUTH_COLUMNS, AUTH_TABLE, AUTH_QUARANTINE, strict)
+    return _load(warehouse, outcomes, required, S.AUTH_COLUMNS, AUTH_TABLE, AUTH_QUARANTINE, strict, load)
 
 
 def load_log_files(

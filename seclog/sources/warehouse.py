@@ -1,20 +1,28 @@
 """Stored event tables that batches are appended to.
 
 Each table is a Parquet dataset under the warehouse root, partitioned by
-``event_date`` so date filters prune whole folders.  A table may also have a
-read-only base, such as an export of earlier loads: reads return the base
-followed by everything appended here, so the base is never copied.  Appends
-go through Spark's file commit protocol, so a failed job leaves no partial
-batch behind.
+``event_date`` so date filters prune whole folders, and within a date by the
+load that brought the rows.  A table may also have a read-only base, such as an
+export of earlier loads: reads return the base followed by everything appended
+here, so the base is never copied.
+
+A load that is run again under its own name replaces what it wrote before and
+nothing else.  Streams name their loads, so a batch that stopped halfway is
+stored once; other loads get a new name each.  One job at a time may add to a
+table, as ids continue after the largest stored one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.operators.ids import with_consecutive_ids
 from seclog.sources.tables import read_or_none
 
 PARTITION_COLUMN = "event_date"
+LOAD = "load_id"
 MARKS_FOLDER = "_id_marks"
 
 
@@ -28,8 +36,27 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def appended(self, name: str) -> DataFrame | None:
-        return read_or_none(self.spark, self.path(name))
+    def appended(self, name: str, without: str | None = None) -> DataFrame | None:
+        """Rows appended here, except those of the load named ``without``."""
+        return self._loads(self.path(name), F.lit(True) if without is None else F.col(LOAD) != without)
+
+    def appended_by(self, name: str, prefix: str) -> DataFrame | None:
+        """Rows of all loads whose name starts with ``prefix``."""
+        return self._loads(self.path(name), F.col(LOAD).startswith(prefix))
+
+    def _loads(self, path: str, wanted: Column) -> DataFrame | None:
+        df = read_or_none(self.spark, path)
+        return None if df is None else df.where(wanted).drop(LOAD)
+
+    def write_load(self, df: DataFrame, path: str, load: str | None, partition_by: Sequence[str] = ()) -> None:
+        """Write a load's rows, replacing those it wrote before."""
+        (
+            df.withColumn(LOAD, F.lit(load or f"load-{uuid.uuid4().hex}"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by, LOAD)
+            .parquet(path)
+        )
 
     def read(self, name: str) -> DataFrame | None:
         """The whole table (base plus appended rows), or None if it does not exist."""
@@ -45,13 +72,14 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.read(name) is not None
 
-    def append(self, df: DataFrame, name: str) -> None:
+    def append(self, df: DataFrame, name: str, load: str | None = None) -> None:
         """Append rows, creating the table if it is absent.
 
         Rows are first dealt by date, so the number of files follows the dates
         and their size, not the number of tasks; a very large date is split.
         """
-        df.hint("rebalance", F.col(PARTITION_COLUMN)).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path(name))
+        dealt = df.hint("rebalance", F.col(PARTITION_COLUMN))
+        self.write_load(dealt, self.path(name), load, [PARTITION_COLUMN])
 
     def overwrite(self, df: DataFrame, name: str, partitioned: bool = False) -> None:
         writer = df.write.mode("overwrite")
@@ -84,21 +112,22 @@ class Warehouse:
     def _marks_path(self, name: str) -> str:
         return f"{self.root}/{MARKS_FOLDER}/{name}"
 
-    def append_numbered(self, df: DataFrame, name: str, pinned: bool = False) -> DataFrame:
+    def append_numbered(self, df: DataFrame, name: str, pinned: bool = False, load: str | None = None) -> DataFrame:
         """Number rows after the table's largest id, append them, return them.
 
         Each such append also records its row count and largest id in a
         one-row mark, so the next load finds the largest id without reading
         the id column of everything appended before.
         """
-        rows = with_consecutive_ids(df, self.max_id(name), pinned=pinned)
-        self.append(rows, name)
+        rows = with_consecutive_ids(df, self.max_id(name, without=load), pinned=pinned)
+        self.append(rows, name, load)
         mark = rows.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"))
-        mark.write.mode("append").parquet(self._marks_path(name))
+        self.write_load(mark, self._marks_path(name), load)
         return rows
 
-    def max_id(self, name: str) -> int:
-        """Largest id in a table (0 for an empty or missing table).
+    def max_id(self, name: str, without: str | None = None) -> int:
+        """Largest id in a table (0 for an empty or missing table), apart from
+        the load named ``without``.
 
         Returned as a value, not a lazy column, so rows numbered from it keep
         their ids after they have been appended to the same table.  The
@@ -112,10 +141,10 @@ class Warehouse:
             base = self.base.get(name)
             self._base_max[name] = 0 if base is None else (base.agg(F.max("id")).first()[0] or 0)
         best = self._base_max[name]
-        appended = self.appended(name)
+        appended = self.appended(name, without)
         if appended is None:
             return best
-        marks = read_or_none(self.spark, self._marks_path(name))
+        marks = self._loads(self._marks_path(name), F.lit(True) if without is None else F.col(LOAD) != without)
         if marks is not None:
             marked_rows, marked_max = marks.agg(F.sum("rows"), F.max("max_id")).first()
             if marked_rows is not None and marked_rows == appended.count():

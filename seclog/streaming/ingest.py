@@ -1,115 +1,76 @@
-"""Continuous loading of shipped lines into the stored tables.
+"""Continuous loading of shipped lines into the warehouse's stored tables.
 
-Each micro-batch is parsed and split like a batch load; its rows are
-numbered after the largest id stored before that batch and written under
-``batch_id=<id>/event_date=<date>``.  A batch that runs again after a restart
-has the same id, sees the same earlier batches and the same lines, so it
-rewrites exactly its own partitions: every line is stored once.
+Each micro-batch is one named load: parsed, split, numbered and appended like
+any batch load, beside whatever other jobs have stored.  A micro-batch that
+runs again after a stop has the same name and the same lines, so it replaces
+exactly its own rows: every line is stored once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
+from collections.abc import Callable
 
-from seclog import schemas as S
-from seclog.operators.ids import with_consecutive_ids
-from seclog.operators.parse import DEFAULT_YEAR, auth_line_outcomes, web_line_outcomes
-from seclog.plans.ingest import LINE_POSITION, stage_outcomes
-from seclog.session import shared_dir
-from seclog.streaming.common import BATCH, line_stream, read_batches, run_stream, write_batch
-
-
-class StreamingTable:
-    """A stored table fed by a stream: an optional read-only base plus batches."""
-
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.base = base
-        self.rows_path = f"{self.root}/rows"
-        self.quarantine_path = f"{self.root}/quarantine"
-        self.marks_path = f"{self.root}/id_marks"
-        self._base_max: int | None = None
-
-    def appended(self, before: int | None = None) -> DataFrame | None:
-        df = read_batches(self.spark, self.rows_path, before)
-        return None if df is None else df.drop(BATCH)
-
-    def largest_id(self, before: int) -> int:
-        """Largest id stored before batch ``before``.
-
-        The base is scanned once per run; each batch records its own largest
-        id in a one-row mark, so a new batch reads marks, not the rows.
-        """
-        if self._base_max is None:
-            self._base_max = 0 if self.base is None else (self.base.agg(F.max("id")).first()[0] or 0)
-        marks = read_batches(self.spark, self.marks_path, before)
-        marked = 0 if marks is None else (marks.agg(F.max("max_id")).first()[0] or 0)
-        return max(self._base_max, marked)
-
-    def mark(self, batch_id: int, max_id: int) -> None:
-        write_batch(self.spark.createDataFrame([(max_id,)], "max_id long"), self.marks_path, batch_id)
-
-    def read(self) -> DataFrame | None:
-        parts = [d for d in (self.base, self.appended()) if d is not None]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p.select(*out.columns))
-        return out
-
-
-def _loader(table: StreamingTable, outcomes_of, required: list[str], columns: list[str]):
-    def load(batch: DataFrame, batch_id: int) -> None:
-        shared_dir(batch.sparkSession)
-        staged = stage_outcomes(outcomes_of(batch), required).checkpoint(eager=True)
-        bad = staged.where(F.col("reason").isNotNull()).select(*LINE_POSITION, "line", "reason")
-        write_batch(bad, table.quarantine_path, batch_id)
-        good = staged.where(F.col("reason").isNull()).select(*columns).withColumn("event_date", F.to_date("timestamp"))
-        start = table.largest_id(batch_id)
-        rows = with_consecutive_ids(good, start, pinned=True)
-        write_batch(rows, table.rows_path, batch_id, partition_by=["event_date"])
-        table.mark(batch_id, start + good.count())
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-    return load
+from seclog import schemas as S
+from seclog.operators.parse import DEFAULT_YEAR
+from seclog.plans.ingest import AUTH_TABLE, WEB_TABLE, ingest_auth_lines, ingest_web_lines
+from seclog.sources.warehouse import PARTITION_COLUMN, Warehouse
+from seclog.streaming.common import line_stream, run_stream
 
 
-def _run(spark, landing_dir, table, load, checkpoint, max_files_per_trigger) -> DataFrame:
-    lines = line_stream(spark, landing_dir, max_files_per_trigger)
-    run_stream(spark, lines.writeStream.foreachBatch(load), checkpoint)
-    appended = table.appended()
-    if appended is None:
-        raise RuntimeError("nothing has been loaded yet")
-    return appended
+def stream_name(work_dir: str) -> str:
+    """The name under which the stream with this work folder stores its loads."""
+    return f"stream-{uuid.uuid5(uuid.NAMESPACE_URL, work_dir.rstrip('/')).hex}"
 
 
-def run_web_ingest(
-    spark: SparkSession,
+def _run(
+    warehouse: Warehouse,
     landing_dir: str,
     work_dir: str,
-    stored: DataFrame | None = None,
-    max_files_per_trigger: int | None = None,
+    table: str,
+    events: T.StructType,
+    ingest: Callable[[DataFrame, str], object],
+    max_files_per_trigger: int | None,
+) -> DataFrame:
+    name = stream_name(work_dir)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        ingest(batch, f"{name}-{batch_id}")
+
+    lines = line_stream(warehouse.spark, landing_dir, max_files_per_trigger)
+    run_stream(warehouse.spark, lines.writeStream.foreachBatch(load), f"{work_dir.rstrip('/')}/checkpoint")
+    rows = warehouse.appended_by(table, f"{name}-")
+    if rows is None:
+        date = T.StructField(PARTITION_COLUMN, T.DateType())
+        stored = T.StructType([T.StructField("id", T.LongType()), *events.fields, date])
+        return warehouse.spark.createDataFrame([], stored)
+    return rows
+
+
+def run_web_ingest(
+    warehouse: Warehouse, landing_dir: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Load arriving access lines; returns every row appended so far."""
-    table = StreamingTable(spark, f"{work_dir.rstrip('/')}/web_requests", stored)
-    keep = [*LINE_POSITION, "line"]
-    load = _loader(table, lambda b: web_line_outcomes(b, keep), S.WEB_COLUMNS, S.WEB_COLUMNS)
-    rows = _run(spark, landing_dir, table, load, f"{work_dir.rstrip('/')}/checkpoint", max_files_per_trigger)
+    """Load arriving access lines; returns every row this stream has stored."""
+
+    def ingest(batch: DataFrame, load: str) -> None:
+        ingest_web_lines(warehouse, batch, load=load)
+
+    rows = _run(warehouse, landing_dir, work_dir, WEB_TABLE, S.WEB_EVENTS, ingest, max_files_per_trigger)
     return rows.select(*S.STORED_WEB_COLUMNS)
 
 
 def run_auth_ingest(
-    spark: SparkSession,
+    warehouse: Warehouse,
     landing_dir: str,
     work_dir: str,
-    stored: DataFrame | None = None,
     year: int = DEFAULT_YEAR,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Load arriving SSH lines; returns every row appended so far."""
-    table = StreamingTable(spark, f"{work_dir.rstrip('/')}/auth_events", stored)
-    keep = [*LINE_POSITION, "line"]
-    required = ["timestamp", "source_ip", "action"]
-    load = _loader(table, lambda b: auth_line_outcomes(b, year, keep), required, S.AUTH_COLUMNS)
-    rows = _run(spark, landing_dir, table, load, f"{work_dir.rstrip('/')}/checkpoint", max_files_per_trigger)
+    """Load arriving SSH lines; returns every row this stream has stored."""
+
+    def ingest(batch: DataFrame, load: str) -> None:
+        ingest_auth_lines(warehouse, batch, year, load=load)
+
+    rows = _run(warehouse, landing_dir, work_dir, AUTH_TABLE, S.AUTH_EVENTS, ingest, max_files_per_trigger)
     return rows.select(*S.STORED_AUTH_COLUMNS)

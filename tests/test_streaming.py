@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from seclog import schemas as S
 from seclog.operators import audit, detect, parse, reports
+from seclog.plans.ingest import ingest_web_lines
+from seclog.sources.warehouse import Warehouse
 from seclog.streaming import alerts, ingest, jobs
 from tests.helpers import assert_same_rows, rows_of
 
@@ -176,8 +178,9 @@ def test_stream_ingest_loads_each_line_once(spark, kind):
 
     def run(landing, work):
         if kind == "web":
-            return ingest.run_web_ingest(spark, landing, work, stored=stored, max_files_per_trigger=1)
-        return ingest.run_auth_ingest(spark, landing, work, max_files_per_trigger=1)
+            warehouse = Warehouse(spark, f"{work}/warehouse", {"web_requests": stored})
+            return ingest.run_web_ingest(warehouse, landing, work, max_files_per_trigger=1)
+        return ingest.run_auth_ingest(Warehouse(spark, f"{work}/warehouse"), landing, work, max_files_per_trigger=1)
     df, got = _run_in_two_starts(spark, rows, run)
     got = got.collect()
     ids = [r.id for r in got]
@@ -239,3 +242,33 @@ def test_with_an_interval_a_job_takes_files_that_arrive_later(spark):
         spark.conf.unset("seclog.streaming.interval")
     expected = detect.web_attacks(parse.web_events(spark.createDataFrame(rows, S.RAW_LINES))).count()
     assert landed and result == [expected]
+
+
+def test_a_batch_that_stopped_halfway_is_stored_once_beside_other_loads(spark, monkeypatch):
+    rows = _web_rows()
+    root = tempfile.mkdtemp(prefix="seclog-test-")
+    landing, work = f"{root}/landing", f"{root}/work"
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    spark.createDataFrame(rows[:10], S.RAW_LINES).coalesce(1).write.parquet(landing)
+    assert ingest.run_web_ingest(warehouse, landing, work).count() == 10
+
+    # The next batch writes its rows, then fails before it records its largest id.
+    spark.createDataFrame(rows[10:20], S.RAW_LINES).coalesce(1).write.mode("append").parquet(landing)
+    write = Warehouse.write_load
+
+    def fail_at_mark(self, df, path, load, partition_by=()):
+        if "_id_marks" in path:
+            raise OSError("stopped for the test")
+        write(self, df, path, load, partition_by)
+
+    monkeypatch.setattr(Warehouse, "write_load", fail_at_mark)
+    with pytest.raises(Exception, match="stopped for the test"):
+        ingest.run_web_ingest(warehouse, landing, work)
+    monkeypatch.undo()
+    assert warehouse.row_count("web_requests") == 20
+
+    # Another job loads in between; then the stream resumes.
+    ingest_web_lines(warehouse, spark.createDataFrame(rows[20:25], S.RAW_LINES))
+    assert ingest.run_web_ingest(warehouse, landing, work).count() == 20
+    ids = [r.id for r in warehouse.read("web_requests").select("id").collect()]
+    assert len(ids) == len(set(ids)) == 25
