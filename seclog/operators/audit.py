@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seclog import schemas as S
+from seclog.operators.asof import with_largest_so_far
 from seclog.operators.detect import BRUTE_FORCE_THRESHOLD, sorted_join
 
 RISK_CRITICAL = "CRITICAL - ANOMALOUS IP TARGETING EMPLOYEE ACCOUNT"
@@ -116,6 +117,40 @@ def audit_successes(attempts: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def audit_as_of(logins: DataFrame, allow_list: DataFrame) -> DataFrame:
+    """Label each login by the allow-list as it stood at that moment.
+
+    ``logins`` has login_time, user and source_ip.  ``allow_list`` has the
+    directory fields, ``submitted_at`` (NULL for entries that always held) and
+    ``place``, which orders the listings: of those that held at the login, the
+    user's last one counts.  A later listing never changes an earlier login.
+    """
+    listing = F.struct("place", "approved_ip", "employee_name", "department")
+    listed = allow_list.select(
+        F.col("username").alias("user"),
+        # A listing submitted at the very moment of a login already holds.
+        F.struct(F.col("submitted_at").alias("at"), F.lit(0).alias("turn")).alias("moment"),
+        listing.alias("listing"),
+        F.lit(None).cast("string").alias("source_ip"),
+    )
+    asked = logins.select(
+        "user",
+        F.struct(F.col("login_time").alias("at"), F.lit(1).alias("turn")).alias("moment"),
+        F.lit(None).cast(listed.schema["listing"].dataType).alias("listing"),
+        "source_ip",
+    )
+    held = with_largest_so_far(listed.unionByName(asked), "user", "moment", "listing").where("moment.turn = 1")
+    approved = F.coalesce(F.col("listing.approved_ip") == F.col("source_ip"), F.lit(False))
+    return held.select(
+        F.col("moment.at").alias("login_time"),
+        "user",
+        "source_ip",
+        F.when(approved, APPROVED).when(F.col("listing").isNull(), UNKNOWN).otherwise(IP_MISMATCH).alias("status"),
+        F.when(approved, F.col("listing.employee_name")).alias("employee_name"),
+        F.when(approved, F.col("listing.department")).alias("department"),
+    )
+
+
 def access_review(directory: DataFrame, stored: DataFrame) -> DataFrame:
     """How each allow-listed account really logs in.
 

@@ -5,6 +5,8 @@ entry number of the file rows and, for submitted additions, from their
 request id; additions always follow the file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +40,13 @@ def current_directory(scanned: DataFrame, order_col: str = "entry_no") -> DataFr
     )
 
 
-def review_requests(requests: DataFrame) -> DataFrame:
-    """Submitted additions, trimmed, with ``accepted`` false for any blank field."""
+def review_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Submitted additions, trimmed, with ``accepted`` false for any blank field.
+
+    Columns named in ``keep`` stay as they are.
+    """
     trimmed = requests.select(
-        "request_id", *[trim_ws(c).alias(c) for c in DIRECTORY_FIELDS]
+        "request_id", *keep, *[trim_ws(c).alias(c) for c in DIRECTORY_FIELDS]
     )
     ok = F.lit(True)
     for c in DIRECTORY_FIELDS:
@@ -49,14 +54,29 @@ def review_requests(requests: DataFrame) -> DataFrame:
     return trimmed.withColumn("accepted", ok)
 
 
-def accepted_requests(requests: DataFrame) -> DataFrame:
-    return review_requests(requests).where("accepted").drop("accepted")
+def accepted_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return review_requests(requests, keep).where("accepted").drop("accepted")
 
 
 def refused_requests(requests: DataFrame) -> DataFrame:
     return review_requests(requests).where(~F.col("accepted")).drop("accepted")
 
 
+def dated_listings(entries: DataFrame) -> DataFrame:
+    """File entries as listings that always held, placed by entry number."""
+    place = F.struct(F.lit(0).alias("part"), F.col("entry_no").alias("number"))
+    always = F.lit(None).cast("timestamp_ntz").alias("submitted_at")
+    return scan_directory(entries).select(place.alias("place"), always, *DIRECTORY_FIELDS)
+
+
+def dated_requests(requests: DataFrame) -> DataFrame:
+    """Accepted requests as listings that hold from their submission on; they
+    come after all file entries.  One without a time never holds."""
+    place = F.struct(F.lit(1).alias("part"), F.col("request_id").alias("number"))
+    accepted = accepted_requests(requests.where("submitted_at is not null"), keep=["submitted_at"])
+    return accepted.select(place.alias("place"), "submitted_at", *DIRECTORY_FIELDS)
+
+
 def add_employees(entries: DataFrame, requests: DataFrame) -> DataFrame:
     """Directory rows appended for accepted requests, with new entry numbers.
 

@@ -1,11 +1,14 @@
-"""The allow-list audit of one server's SSH log."""
+"""Allow-list audits: of one server's SSH log, and of logins as the list then stood."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seclog.operators.audit import audit_failures, audit_successes
+from seclog import schemas as S
+from seclog.operators.audit import audit_as_of, audit_failures, audit_successes
+from seclog.operators.directory import dated_listings, dated_requests
 from seclog.operators.parse import for_ip, lenient_lines, login_attempts
 from seclog.session import shared_dir
+from seclog.sources.tables import read_or_none
 
 
 def live_audit(lines: DataFrame, directory: DataFrame, ip: str | None = None) -> DataFrame:
@@ -42,3 +45,24 @@ def live_audit(lines: DataFrame, directory: DataFrame, ip: str | None = None) ->
         "department",
     )
     return failures.unionByName(successes)
+
+
+def login_audit_as_of(events: DataFrame, entries: DataFrame, requests: DataFrame, stored_list: str) -> DataFrame:
+    """Audit successful logins against the allow-list as it stood at each.
+
+    ``stored_list`` is the folder of the dated allow-list.  It is created from
+    ``entries`` if missing; accepted requests it does not hold yet are added
+    with their submission time, so later runs know them.
+    """
+    spark = events.sparkSession
+    if read_or_none(spark, stored_list) is None:
+        dated_listings(entries).write.parquet(stored_list)
+    known = read_or_none(spark, stored_list)
+    new = dated_requests(requests)
+    if known is not None:
+        new = new.join(known.select("place").distinct(), "place", "left_anti")
+    new.write.mode("append").parquet(stored_list)
+    logins = events.where((F.col("action") == S.SUCCESSFUL_LOGIN) & F.col("timestamp").isNotNull()).select(
+        F.col("timestamp").alias("login_time"), F.col("target_user").alias("user"), "source_ip"
+    )
+    return audit_as_of(logins, spark.read.parquet(stored_list))

@@ -16,8 +16,8 @@ from seclog import schemas as S
 from seclog.operators import audit, campaigns, classifier, dedupe, detect, directory, parse, profile
 from seclog.operators import reports, sessions
 from seclog.operators.ids import next_ids
+from seclog.plans import audit as audits
 from seclog.plans import export, hunt, ingest, refresh
-from seclog.plans.audit import live_audit as run_live_audit
 from seclog.session import job_dir, shared_dir
 from seclog.sources import csvfiles, logs, tables
 from seclog.sources.warehouse import Warehouse
@@ -279,7 +279,16 @@ def audit_successful_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_live_audit(tables.auth_lines(spark, data_dir), _current_directory(spark, data_dir))
+    return audits.live_audit(tables.auth_lines(spark, data_dir), _current_directory(spark, data_dir))
+
+
+def login_audit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.login_audit_as_of(
+        _auth_events_from_lines(spark, data_dir),
+        tables.directory_entries(spark, data_dir),
+        tables.directory_requests(spark, data_dir),
+        f"{job_dir(spark, 'login_audit')}/allow_list",
+    )
 
 
 def directory_current(spark: SparkSession, data_dir: str) -> DataFrame:
