@@ -1,12 +1,18 @@
 """Spreading linked documents over shards of equal size, few links cut.
 
-Every document starts in a shard of its own hash.  In each round, a group of
-linked documents gathers in the shard that already holds most of it, as far as
-that shard's quota has room: a table of (link, shard) counts carries the
-votes, so the work does not grow with the number of pairs in a group.  At the
-end, documents without links fill the shards up to exactly equal counts.
+Groups that take a good part of a shard are few, so they are planned one by
+one: each goes whole into a shard with room for it, or else fills as few shards
+as can be.  All other documents start in a shard of their own hash.  In each
+round, a group of linked documents gathers in the shard that already holds most
+of it, if that shard has room for the rest: a table of (link, shard) counts
+carries the votes, so the work does not grow with the number of pairs in a
+group.  Groups that found no room this way are laid side by side into what is
+left, so only those at a shard's end are cut.  At the end, documents without
+links fill the shards up to exactly equal counts.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,49 +20,80 @@ from seclog.operators.ids import with_consecutive_ids, with_group_numbers
 from seclog.session import shared_dir
 
 ROUNDS = 4
+# A group is planned by itself if this many of its size would overfill a shard.
+LARGE = 16
 
 
 def _by_shard(values: list[float], shard: Column | str) -> Column:
     return F.get(F.array(*[F.lit(v) for v in values]), F.col(shard) if isinstance(shard, str) else shard)
 
 
+def _shard_at(place: Column, room: list[int]) -> Column:
+    """The shard of a place counted from 0 through the room of all shards."""
+    return F.size(F.filter(F.array(*[F.lit(end) for end in accumulate(room)]), lambda end: end <= place))
+
+
 def _coin(*seed: Column | str | int) -> Column:
     return F.pmod(F.xxhash64(*[F.lit(s) if isinstance(s, int) else s for s in seed]), F.lit(1 << 30)) / float(1 << 30)
 
 
-def gather_links(nodes: DataFrame, n_shards: int, quota: int, rounds: int = ROUNDS) -> DataFrame:
-    """Move rows (doc_id, link, shard) with a link towards their group's shard.
+def plan_large(sizes: dict, room: list[int]) -> list[tuple]:
+    """(link, ends, shards) per group: rows up to number ends[i] go to shards[i].
+
+    Takes what the groups need out of ``room``.
+    """
+    plan = []
+    for link, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        ends, shards, done = [], [], 0
+        while done < size:
+            fitting = [s for s, r in enumerate(room) if r >= size - done]
+            shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
+            taken = min(room[shard], size - done)
+            done += taken
+            room[shard] -= taken
+            ends.append(done)
+            shards.append(shard)
+        plan.append((link, ends, shards))
+    return plan
+
+
+def gather_links(nodes: DataFrame, room: list[int], rounds: int = ROUNDS) -> DataFrame:
+    """Bring the rows (doc_id, link, shard) of each link together in one shard.
 
-    A shard takes at most about ``quota`` linked rows; a group too large for
-    the room left fills it and goes on with another shard in the next round.
+    A shard takes at most about ``room`` linked rows.  Where the groups fill
+    nearly all of it, one group per shard may be cut.
     """
+    linked = F.col("link").isNotNull()
     for turn in range(rounds):
-        cells = nodes.where("link is not null").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        cells = nodes.where(linked).groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n")).checkpoint()
         load = dict(cells.groupBy("shard").agg(F.sum("n")).collect())
-        room = [max(0, quota - load.get(s, 0)) for s in range(n_shards)]
+        left = [max(0, r - load.get(s, 0)) for s, r in enumerate(room)]
         sizes = cells.groupBy("link").agg(F.sum("n").alias("total"))
-        ranked = cells.join(sizes, "link").withColumn("fits", F.col("total") - F.col("n") <= _by_shard(room, "shard"))
-        order = F.struct("fits", "n", _by_shard(room, "shard"), -F.col("shard"))
-        goals = ranked.groupBy("link").agg(
-            F.max_by("shard", order).alias("goal"),
-            F.max_by(F.col("total") - F.col("n"), order).alias("movers"),
-            F.max_by("fits", order).alias("fits"),
-        )
-        goals = goals.where("movers > 0").checkpoint()
+        ranked = cells.join(sizes, "link").withColumn("movers", F.col("total") - F.col("n"))
+        order = F.struct("n", _by_shard(left, "shard"), -F.col("shard"))
+        goals = ranked.where((F.col("movers") > 0) & (F.col("movers") <= _by_shard(left, "shard"))).groupBy("link")
+        goals = goals.agg(F.max_by("shard", order).alias("goal"), F.max_by("movers", order).alias("movers")).checkpoint()
         demand = dict(goals.groupBy("goal").agg(F.sum("movers")).collect())
         if not demand:
             break
-        open_to = [min(1.0, room[s] / demand[s]) if demand.get(s) else 0.0 for s in range(n_shards)]
-        # A group that fits moves as one; of one that does not, as many as there is room for.
-        draw = F.when(F.col("fits"), _coin("link", turn)).otherwise(_coin("doc_id", "link", turn))
-        moves = draw < _by_shard(open_to, "goal")
+        # Where not all have room, half of it is dealt by chance, so that no shard overflows.
+        chances = [1.0 if demand.get(s, 0) <= r else r / demand[s] / 2 for s, r in enumerate(left)]
         nodes = (
             nodes.join(goals, "link", "left")
-            .withColumn("shard", F.when(moves, F.col("goal")).otherwise(F.col("shard")))
-            .drop("goal", "movers", "fits")
+            .withColumn("shard", F.when(_coin("link", turn) < _by_shard(chances, "goal"), F.col("goal")).otherwise(F.col("shard")))
+            .drop("goal", "movers")
             .checkpoint()
         )
-    return nodes
+    split = nodes.where(linked).groupBy("link").agg((F.min("shard") < F.max("shard")).alias("split")).where("split")
+    split = split.checkpoint()
+    if split.isEmpty():
+        return nodes
+    nodes = nodes.join(split, "link", "left").checkpoint()
+    whole = nodes.where("split is null").drop("split")
+    load = dict(whole.where(linked).groupBy("shard").count().collect())
+    left = [max(0, r - load.get(s, 0)) for s, r in enumerate(room)]
+    laid = with_consecutive_ids(nodes.where("split").drop("split"), -1, ["link"], id_col="place")
+    return whole.unionByName(laid.withColumn("shard", _shard_at(F.col("place"), left)).drop("place"))
 
 
 def assign_shards(docs: DataFrame, link: Column, n_shards: int, rounds: int = ROUNDS) -> DataFrame:
@@ -73,28 +110,39 @@ def assign_shards(docs: DataFrame, link: Column, n_shards: int, rounds: int = RO
         F.octet_length(text).cast("bigint").alias("size"),
         F.crc32(text).alias("text_crc32"),
         link.alias("link"),
-        F.pmod(F.xxhash64("doc_id", text), F.lit(n_shards)).cast("int").alias("shard"),
+        F.xxhash64("doc_id", text).alias("start"),
     ).checkpoint()
-    groups = rows.groupBy("link").count().where("count > 1 and link is not null")
-    rows = rows.join(groups.select("link", F.lit(True).alias("linked")).checkpoint(), "link", "left")
-    rows = rows.withColumn("link", F.when(F.col("linked"), F.col("link"))).drop("linked").checkpoint()
     total = rows.count()
-    rows = gather_links(rows, n_shards, total // n_shards, rounds)
-
     quotas = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
+    groups = rows.where("link is not null").groupBy("link").count().where("count > 1").checkpoint()
+    # At most LARGE groups a shard, however many rows there are.
+    room = list(quotas)
+    plan = plan_large(dict(groups.where(F.col("count") * LARGE > quotas[-1]).collect()), room)
+    rows = rows.join(groups, "link", "left").withColumn("link", F.when(F.col("count") > 1, F.col("link"))).checkpoint()
+    is_large = F.coalesce(F.col("count") * LARGE > quotas[-1], F.lit(False))
+    start = _shard_at(F.pmod("start", F.lit(max(1, sum(room)))), room)
+    small = rows.where(~is_large).withColumn("shard", start).drop("start", "count")
+    placed = gather_links(small, room, rounds)
+    if plan:
+        kind = rows.schema["link"].dataType.simpleString()
+        goals = docs.sparkSession.createDataFrame(plan, f"link {kind}, ends array<bigint>, shards array<int>")
+        large = with_group_numbers(rows.where(is_large).drop("start", "count"), "link", ["doc_id"])
+        piece = F.size(F.filter("ends", lambda end: end < F.col("number")))
+        large = large.join(F.broadcast(goals), "link").withColumn("shard", F.get("shards", piece))
+        placed = placed.unionByName(large.drop("ends", "shards", "number", "group_size"))
+
     # Linked rows come first, group by group, so what is over a quota is mostly free to go anywhere.
-    placed = with_group_numbers(rows.withColumn("free", F.col("link").isNull()), "shard", ["free", "link", "doc_id"])
+    placed = with_group_numbers(placed.withColumn("free", F.col("link").isNull()), "shard", ["free", "link", "doc_id"])
     placed = placed.drop("free", "link", "group_size").checkpoint()
     fits = F.col("number") <= _by_shard(quotas, "shard")
     held = dict(placed.groupBy("shard").count().collect())
     taken = [min(quotas[s], held.get(s, 0)) for s in range(n_shards)]
     gaps = [q - t for q, t in zip(quotas, taken)]
     before = [sum(gaps[:s]) for s in range(n_shards)]
-    over = with_consecutive_ids(placed.where(~fits).drop("shard", "number"), 0, id_col="place")
-    ends = F.array(*[F.lit(b + g) for b, g in zip(before, gaps)])
-    moved = over.withColumn("shard", F.size(F.filter(ends, lambda end: end < F.col("place")))).select(
+    over = with_consecutive_ids(placed.where(~fits).drop("shard", "number"), -1, id_col="place")
+    moved = over.withColumn("shard", _shard_at(F.col("place"), gaps)).select(
         "doc_id", "size", "text_crc32", "shard",
-        (F.col("place") - 1 - _by_shard(before, "shard") + _by_shard(taken, "shard")).alias("slot"),
+        (F.col("place") - _by_shard(before, "shard") + _by_shard(taken, "shard")).alias("slot"),
     )
     stayed = placed.where(fits).select("doc_id", "size", "text_crc32", "shard", (F.col("number") - 1).alias("slot"))
     return stayed.unionByName(moved)

@@ -84,6 +84,28 @@ def test_shards_are_even_and_keep_copies_together(spark, hot):
     assert len(whole) > 0.6 * sum(n > 1 for n in copies.values())
 
 
+def shards_by_text(spark, values, n_shards):
+    rows = sharding.assign_shards(documents(spark, values), F.xxhash64("text"), n_shards).collect()
+    counts = Counter(r.shard for r in rows)
+    assert sum(counts.values()) == len(values) and max(counts.values()) - min(counts.values()) <= 1
+    found = defaultdict(set)
+    for r in rows:
+        found[values[r.doc_id - 1]].add(r.shard)
+    return found
+
+
+def test_a_group_larger_than_a_shard_fills_as_few_as_it_needs(spark):
+    values = ["copied"] * 400 + ["copied less"] * 230 + [f"pair {i % 40}" for i in range(80)] + [f"own {i}" for i in range(490)]
+    found = shards_by_text(spark, values, 12)
+    assert len(found["copied"]) == 4 and len(found["copied less"]) == 3
+    assert all(len(found[f"pair {i}"]) == 1 for i in range(40))
+
+
+def test_groups_stay_whole_where_they_fill_every_shard(spark):
+    found = shards_by_text(spark, [f"pair {i % 700}" for i in range(1400)], 7)
+    assert sum(len(shards) > 1 for shards in found.values()) <= 7
+
+
 def test_shards_of_few_or_no_rows(spark):
     few = sharding.assign_shards(documents(spark, ["a", None, "a"]), F.xxhash64("text"), 5).collect()
     assert sorted(r.shard for r in few) == [0, 1, 2] and {r.slot for r in few} == {0}
