@@ -174,16 +174,23 @@ def approx_distinct_targeted_users(auth: DataFrame, log2_registers: int = 14) ->
 
 
 def approx_top_failure_ips(auth: DataFrame, k: int = 20, max_counters: int = 10_000) -> DataFrame:
-    """At most ``k`` addresses with the most failed logins, with estimated counts.
+    """The ``k`` addresses with the most failed logins, with estimated counts.
 
     Spark's frequent-items sketch holds at most ``max_counters`` addresses in
     any task; with the default every estimate is within 0.03% of all failures.
     Addresses rarer than that cannot be told apart once there are more of them
-    than counters, and are left out even if fewer than ``k`` rows remain.
+    than counters, and the sketch leaves them out.  Where fewer than ``k``
+    remain, the others are counted exactly, in an aggregation that spills, and
+    the most frequent of them fill the list.
     """
     failures = auth.where(F.col("action") == F.lit(S.FAILED_LOGIN))
-    top = failures.agg(F.expr(f"approx_top_k(source_ip, {k}, {max_counters})").alias("top"))
-    return (
-        top.select(F.inline("top").alias("source_ip", "failed_estimate"))
-        .orderBy(F.desc("failed_estimate"), "source_ip")
-    )
+    sketch = failures.agg(F.expr(f"approx_top_k(source_ip, {k}, {max_counters})").alias("top"))
+    top = sketch.select(F.inline("top").alias("source_ip", "failed_estimate"))
+    listed = top.collect()
+    top = auth.sparkSession.createDataFrame(listed, top.schema)
+    if len(listed) < k:
+        seen = F.broadcast(top.select(F.col("source_ip").alias("seen")))
+        others = failures.join(seen, F.col("source_ip").eqNullSafe(F.col("seen")), "left_anti")
+        counts = others.groupBy("source_ip").agg(F.count(F.lit(1)).alias("failed_estimate"))
+        top = top.unionByName(counts.orderBy(F.desc("failed_estimate"), "source_ip").limit(k - len(listed)))
+    return top.orderBy(F.desc("failed_estimate"), "source_ip")

@@ -68,6 +68,16 @@ def test_top_failure_ips_bound_with_a_hot_address(spark):
     exact = Counter(ips)
     assert abs(got["hot"] - exact["hot"]) <= len(ips) / 1000
     assert all(abs(exact[ip] - n) <= len(ips) / 1000 for ip, n in got.items())
+    assert len(got) == 20
+
+
+def test_top_failure_ips_are_twenty_where_none_stands_out(spark):
+    ips = [f"k{i % 25_000}" for i in range(50_000)] + ["k7", "k8", "k8"] + [None] * 3
+    rows = spark.createDataFrame([(ip, "Failed Login") for ip in ips], "source_ip string, action string").repartition(7)
+    got = {r.source_ip: r.failed_estimate for r in reports.approx_top_failure_ips(rows).collect()}
+    exact = Counter(ips)
+    assert len(got) == 20 and all(abs(exact[ip] - n) <= len(ips) / 1000 for ip, n in got.items())
+    assert reports.approx_top_failure_ips(rows.where("source_ip in ('k1', 'k2')")).count() == 2
 
 
 def test_attack_campaigns_match_union_find(spark, data_dir):
