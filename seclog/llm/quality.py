@@ -1,7 +1,7 @@
 """Line-first cleaning of documents.
 
-Every line is judged by itself: lines of symbols or shouting, lists of links,
-and boilerplate go; the rest stay in place.  A document that loses too much of
+Lines of symbols or shouting, lists of links, menus and boilerplate go; the
+rest stay in place.  A document that loses too much of
 its text this way was mostly such lines and is rejected, as is one that is too
 short or repeats itself too much.
 """
@@ -38,6 +38,8 @@ BOILERPLATE = (
 _BOILERPLATE = re.compile("|".join(BOILERPLATE), re.IGNORECASE)
 _LINK_MARK = re.compile(r"(?:^|\s)[|»›>•·/]+(?=\s|$)")
 _STOP = re.compile(r"[.!?:;…。！？]")
+# Words only, without a mark at the end.
+_ENTRY = re.compile(r"\s*[^\W\d_](?:[\w\s&+/(),.'’-]*[\w)+'’])?\s*")
 _NOISY_WORD = re.compile(r"[^\w\s]{3}|!!")
 
 
@@ -51,6 +53,9 @@ class LineRules:
     max_capitals: float = 0.8
     max_stutter: float = 0.3
     max_link_marks: float = 0.2
+    entry_words: int = 4
+    entry_chars: int = 30
+    menu_entries: int = 3
     unpunctuated_words: int = 60
     boilerplate_words: int = 25
     max_loss: float = 0.5
@@ -77,6 +82,33 @@ def keep_line(line: str, rules: LineRules) -> bool:
     return not (n <= rules.boilerplate_words and _BOILERPLATE.search(line))
 
 
+def is_entry(line: str, rules: LineRules) -> bool:
+    """Whether a line could be a menu's entry or a heading.  Scripts without
+    blanks write whole sentences as one word, so characters count too."""
+    line = line.strip()
+    return len(line) <= rules.entry_chars and len(line.split()) <= rules.entry_words and bool(_ENTRY.fullmatch(line))
+
+
+def keep_lines(lines: list[str], rules: LineRules) -> list[str]:
+    """The lines that read as running text, without menus of one entry a line.
+
+    A menu is a run of entries with no text in between; blank and failing
+    lines do not end it.  Headings have text after them and stay.
+    """
+    keep = [keep_line(line, rules) for line in lines]
+    run = []
+    for i, line in enumerate(lines):
+        if is_entry(line, rules):
+            run.append(i)
+            if len(run) >= rules.menu_entries:
+                for entry in run:
+                    keep[entry] = False
+                run = run[-rules.menu_entries + 1 :]
+        elif keep[i] and line.strip():
+            run = []
+    return [line for line, kept in zip(lines, keep) if kept]
+
+
 def repeated_words(found: list[bytes]) -> int:
     """Words inside a window of five that occurs twice or more in the text."""
     windows = list(zip(*(found[i:] for i in range(WINDOW))))
@@ -100,7 +132,7 @@ def judge_text(text: str | None, rules: LineRules) -> dict:
     filled = [line for line in lines if line.strip(BLANKS)]
     repeats = repeated_words(found)
     base_failed = n_words < rules.min_words or 100 * repeats > rules.max_repeat_percent * n_words
-    kept = [line for line in lines if keep_line(line, rules)]
+    kept = keep_lines(lines, rules)
     left = sum(map(len, kept))
     whole = sum(map(len, lines))
     return {

@@ -75,6 +75,19 @@ def test_quality_lines(spark):
     assert cleaned.columns == documents(spark, []).columns
 
 
+def test_menus_of_one_entry_a_line_go_and_headings_stay():
+    rules = quality.LineRules()
+    prose = "The river rose in the night, and by morning the lower fields were under water."
+    verse = ["The river rose,", "the river fell,", "and no one knew", "where it would go."]
+    menu = ["Home", "News", "", "About us", "Privacy policy", "Letters & opinion"]
+    page = [*menu, prose, "The flood", "", prose, "After the flood", "What was lost", prose, *verse, "Home", "News", "Contact"]
+    assert quality.keep_lines(page, rules) == ["", *page[len(menu) : -3]]
+    assert quality.keep_lines(["日本語の文章には空白がないので一行がそのまま一つの長い単語として数えられる"] * 4, rules) != []
+    words = "Home News Sport Weather Travel Culture Money Science Shop Jobs Contact Help".split()
+    assert not quality.judge_text("\n".join(words), rules)["kept"]
+    assert quality.judge_text(" ".join(words), rules)["kept"]
+
+
 def brute_line_dedup(values, ids, min_docs=5):
     strip = " \t\n\x0b\x0c\r"
     split = [(t or "").split("\n") for t in values]
