@@ -35,10 +35,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with their number."""
-    encode = tokenizer.encoder(tokenizer.load_ranks(spark, rank_file()))
-    ids = docs.select("doc_id", "source", "lang", encode("text").alias("ids"))
-    return ids.withColumn("n_tokens", F.size("ids"))
+    """Token ids of every document, with their number and a digest of the
+    bytes they decode to, which tells whether the text came through whole."""
+    round_trip = tokenizer.round_trip(tokenizer.load_ranks(spark, rank_file()))
+    tokens = docs.select("doc_id", "source", "lang", round_trip("text").alias("t"))
+    return tokens.select(
+        "doc_id",
+        "source",
+        "lang",
+        "t.ids",
+        F.size("t.ids").alias("n_tokens"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
