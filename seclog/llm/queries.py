@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from seclog.llm import (
     length_histogram,
+    licenses,
     line_dedup,
     mixing,
     neighbours,
     ngram_lm,
     quality,
+    resampling,
     sharding,
     simhash,
     tokenizer,
@@ -139,3 +141,14 @@ def token_budgets(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     count = tokenizer.token_count(tokenizer.load_ranks(spark, rank_file(tokenizer_dir)))
     docs = read_table(spark, data_dir, "documents")
     return length_histogram.context_totals(length_histogram.length_histogram(docs, count("text")))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document, with the places of the plain phrases."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
