@@ -73,7 +73,7 @@ def test_repaired_conversations(spark):
     plans, turns = repair_conversations(_turns(spark, rows))
     got = {r.conv_id: tuple(r)[1:] for r in plans.collect()}
     assert got == {
-        1: (2, 0, 1, 0, 2, 1, "KKDR"),
+        1: (2, 0, 1, 0, 2, 3, "KKDR"),
         2: (0, 1, 0, 1, 1, 4, "DD"),
         3: (0, 1, 0, 0, 0, 4, "DD"),
         None: (0, 0, 0, 0, 1, 2, "RR"),

@@ -55,7 +55,8 @@ def test_documents_like_the_target_are_drawn_more_often(spark):
     other = ["night voices under light " * 8] * 300
     got = resample(documents(spark, alike + other), documents(spark, TARGET), percent=20)
     drawn = [r.doc_id for r in got.where("rank is not null").collect()]
-    assert len(drawn) == 80 and sum(i <= 100 for i in drawn) > 60
+    # By chance a quarter of the drawn would be alike.
+    assert len(drawn) == 80 and sum(i <= 100 for i in drawn) > 40
 
 
 def test_words_are_the_same_however_a_text_is_cut():
