@@ -25,7 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StructType
 
+from seclog.functions.rowstreams import read_rows, write_rows
 from seclog.session import shared_dir
 
 # What was written last: nothing, a system, user or assistant turn.
@@ -219,22 +221,6 @@ def plan_repairs(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     return per_conversation.select("conv_id", "gaps", repair(marks).alias("r")).select("conv_id", "gaps", "r.*")
 
 
-def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 1_000) -> Iterator[pa.RecordBatch]:
-    held: list[tuple] = []
-    for row in rows:
-        held.append(row)
-        if len(held) == size:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-            held = []
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(c.to_pylist() for c in batch.columns))
-
-
 def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     """The turns after the edits of ``plan_repairs``: conv_id, step (from 1),
     role and text.
@@ -247,11 +233,11 @@ def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     rows = _columns(turns).withColumn("audit", F.lit(None).cast("string")).select(*edits.columns)
     order = ["conv_id", F.col("audit").isNull(), "turn", "role", "text"]
     together = edits.unionByName(rows).repartition("conv_id").sortWithinPartitions(*order)
-    schema = pa.schema([("conv_id", pa.int64()), ("step", pa.int64()), ("role", pa.string()), ("text", pa.string())])
+    schema = StructType.fromDDL("conv_id bigint, step bigint, role string, text string")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def edited() -> Iterator[tuple]:
-            for conversation, group in groupby(_rows(batches), key=lambda row: row[0]):
+            for conversation, group in groupby(read_rows(batches), key=lambda row: row[0]):
                 state, step = START, 0
                 for edit in next(group)[1]:
                     role, text = ("", "") if edit == "I" else next(group)[2:]
@@ -261,10 +247,10 @@ def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
                     step += 1
                     yield conversation, step, role if edit == "K" else ROLE_NAMES[state], text
 
-        yield from _in_batches(edited(), schema)
+        yield from write_rows(edited(), schema)
 
     streamed = together.select("conv_id", "audit", "role", "text")
-    return streamed.mapInArrow(apply, "conv_id bigint, step bigint, role string, text string")
+    return streamed.mapInArrow(apply, schema)
 
 
 def conversation_digests(repaired: DataFrame) -> DataFrame:
@@ -273,19 +259,19 @@ def conversation_digests(repaired: DataFrame) -> DataFrame:
     ``repaired`` must hold each conversation's rows side by side and in order,
     as ``repaired_turns`` returns them.
     """
-    schema = pa.schema([("conv_id", pa.int64()), ("sha256", pa.string())])
+    schema = StructType.fromDDL("conv_id bigint, sha256 string")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def digests() -> Iterator[tuple]:
-            for conversation, group in groupby(_rows(batches), key=lambda row: row[0]):
+            for conversation, group in groupby(read_rows(batches), key=lambda row: row[0]):
                 whole = sha256()
                 for _, step, role, text in group:
                     whole.update(f"{chr(10) if step > 1 else ''}{role}:{text}".encode())
                 yield conversation, whole.hexdigest()
 
-        yield from _in_batches(digests(), schema)
+        yield from write_rows(digests(), schema)
 
-    return repaired.mapInArrow(digest, "conv_id bigint, sha256 string")
+    return repaired.mapInArrow(digest, schema)
 
 
 def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> tuple[DataFrame, DataFrame]:
