@@ -12,10 +12,11 @@ is exact and keeps every state entry small.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seclog import schemas as S
 from seclog.functions.timeparse import hour_start
-from seclog.operators import audit, detect, parse
+from seclog.operators import audit, detect, incidents, parse
 from seclog.operators.detect import has_traversal_marker
 from seclog.streaming.common import COMPACT_EVERY, line_stream, read_latest, run_stream, updates_sink
 
@@ -185,3 +186,29 @@ def run_web_attacks(spark: SparkSession, landing_dir: str, work_dir: str) -> Dat
         F.col("status").alias("http_status"),
     )
     return _read_appended(spark, _run_append(rows, work_dir), rows.schema)
+
+
+def run_incidents(
+    spark: SparkSession,
+    auth_landing_dir: str,
+    web_landing_dir: str,
+    work_dir: str,
+    year: int = YEAR,
+    compact_every: int | None = COMPACT_EVERY,
+) -> DataFrame:
+    """Hostile SSH and web activity per address, as incidents kept current.
+
+    One stream reads both logs.  A late line counts in the half hour it belongs
+    to, which may join two incidents.  ``current_incidents`` reads the state of
+    things while the job runs.
+    """
+    auth = _auth_events(line_stream(spark, auth_landing_dir), year)
+    web = parse.web_events(line_stream(spark, web_landing_dir), to_utc=True)
+    _run_updates(incidents.incident_parts(auth, web), work_dir, incidents.PART_KEYS, compact_every)
+    return current_incidents(spark, work_dir)
+
+
+def current_incidents(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Incidents so far of the job with this work folder."""
+    parts = (_paths(work_dir)[1], StructType.fromDDL(incidents.PARTS), incidents.PART_KEYS)
+    return incidents.incidents_from_parts(_updates(spark, parts))
