@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog import schemas as S
-from seclog.operators import audit, campaigns, classifier, dedupe, detect, directory, parse, profile
-from seclog.operators import reports, sessions
+from seclog.operators import audit, campaigns, chains, classifier, dedupe, detect, directory, networks, parse, profile
+from seclog.operators import reports, sessions, sweeps, templates
 from seclog.operators.ids import next_ids
 from seclog.plans import audit as audits
 from seclog.plans import export, hunt, ingest, refresh
@@ -215,6 +215,29 @@ def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_durations(tables.session_lines(spark, data_dir), YEAR)
 
 
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sweeps.concurrent_sessions(session_durations(spark, data_dir))
+
+
+def burst_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sweeps.burst_brute_force(tables.auth_events(spark, data_dir))
+
+
+def attack_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    web = parse.web_events(tables.web_lines(spark, data_dir), to_utc=True)
+    return chains.attack_chains(_auth_events_from_lines(spark, data_dir), web)
+
+
+def verdict_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.verdict_by_network(
+        tables.ip_verdicts(spark, data_dir), tables.auth_events(spark, data_dir), tables.web_requests(spark, data_dir)
+    )
+
+
+def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return templates.line_templates(tables.auth_lines(spark, data_dir), YEAR)
+
+
 def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.access_review(_current_directory(spark, data_dir), tables.auth_events(spark, data_dir))
 
