@@ -1,26 +1,29 @@
 """Spreading linked documents over shards of equal size, few links cut.
 
-Groups that take a good part of a shard are few, so they are planned one by
-one: each goes whole into a shard with room for it, or else fills as few shards
-as can be.  All other documents start in a shard of their own hash.  In each
-round, a group of linked documents gathers in the shard that already holds most
-of it, if that shard has room for the rest: a table of (link, shard) counts
-carries the votes, so the work does not grow with the number of pairs in a
-group.  Groups that found no room this way are laid side by side into what is
-left, so only those at a shard's end are cut.  At the end, documents without
-links fill the shards up to exactly equal counts.
+Documents start in a shard of their own hash and then follow their links.  In
+each round, a group of linked documents votes for the shard that already holds
+most of it and has room for all of it: a table of (link, shard) counts carries
+the votes, so the work does not grow with the number of pairs in a group.  A
+group larger than a shard is first cut into pieces that fill one.
+
+Large groups go first and claim their room exactly, the largest first, whatever
+else lies there; there are few of them, as each takes a good part of a shard.
+Small ones then move in such numbers that no shard overflows.  Groups that found
+no room are laid side by side into what is left, so only those at a shard's end
+are cut.  At the end, documents without links fill the shards up to exactly
+equal counts.
 """
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seclog.operators.ids import with_consecutive_ids, with_group_numbers
 from seclog.session import shared_dir
 
 ROUNDS = 4
-# A group is planned by itself if this many of its size would overfill a shard.
+# A group claims its room exactly if this many of its size would overfill a shard.
 LARGE = 16
 
 
@@ -37,24 +40,34 @@ def _coin(*seed: Column | str | int) -> Column:
     return F.pmod(F.xxhash64(*[F.lit(s) if isinstance(s, int) else s for s in seed]), F.lit(1 << 30)) / float(1 << 30)
 
 
-def plan_large(sizes: dict, room: list[int]) -> list[tuple]:
-    """(link, ends, shards) per group: rows up to number ends[i] go to shards[i].
+def settle_groups(nodes: DataFrame, room: list[int], least: float) -> DataFrame:
+    """(link, home) of the groups with ``least`` rows or more that find room.
 
-    Takes what the groups need out of ``room``.
+    ``nodes`` has link and shard.  Each round, groups vote for a shard, and each
+    shard takes in the largest groups that fit; the others vote again among the
+    shards that still have room.  Takes what they need out of ``room``.  At most
+    LARGE groups a shard are handled here, however many rows they have.
     """
-    plan = []
-    for link, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
-        ends, shards, done = [], [], 0
-        while done < size:
-            fitting = [s for s, r in enumerate(room) if r >= size - done]
-            shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
-            taken = min(room[shard], size - done)
-            done += taken
-            room[shard] -= taken
-            ends.append(done)
-            shards.append(shard)
-        plan.append((link, ends, shards))
-    return plan
+    cells = nodes.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
+    sizes = cells.groupBy("link").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
+    votes = cells.join(sizes, "link").checkpoint()
+    homes = votes.select("link", F.col("shard").alias("home")).limit(0)
+    while True:
+        # The emptiest shard is open to all; the fuller of equals is taken first.
+        emptiest = max(range(len(room)), key=room.__getitem__)
+        anywhere = votes.select("link", F.lit(emptiest).alias("shard"), F.lit(0).cast("bigint").alias("n"), "total").distinct()
+        fitting = votes.unionByName(anywhere).where(F.col("total") <= _by_shard(room, "shard"))
+        wish = F.max_by("shard", F.struct("n", -_by_shard(room, "shard"), -F.col("shard"))).alias("home")
+        in_turn = Window.partitionBy("home").orderBy(F.desc("total"), "link")
+        wishes = fitting.groupBy("link", "total").agg(wish).withColumn("filled", F.sum("total").over(in_turn))
+        moved = wishes.where(F.col("filled") <= _by_shard(room, "home")).checkpoint()
+        taken = dict(moved.groupBy("home").agg(F.sum("total")).collect())
+        if not taken:
+            return homes
+        for shard, rows in taken.items():
+            room[shard] -= rows
+        homes = homes.union(moved.select("link", "home"))
+        votes = votes.join(moved.select("link"), "link", "left_anti").checkpoint()
 
 
 def gather_links(nodes: DataFrame, room: list[int], rounds: int = ROUNDS) -> DataFrame:
@@ -114,22 +127,31 @@ def assign_shards(docs: DataFrame, link: Column, n_shards: int, rounds: int = RO
     ).checkpoint()
     total = rows.count()
     quotas = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
-    groups = rows.where("link is not null").groupBy("link").count().where("count > 1").checkpoint()
-    # At most LARGE groups a shard, however many rows there are.
+    groups = rows.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    # A link and the number of its piece, which is 0 unless it outgrows a shard.
+    quota = max(1, quotas[-1])
+    rows = rows.join(groups.checkpoint(), "link", "left").checkpoint()
+    outgrown = F.coalesce(F.col("rows") > quota, F.lit(False))
+    pieces = with_group_numbers(rows.where(outgrown), "link", ["doc_id"])
+    piece = F.floor((F.col("number") - 1) / quota)
+    rows = (
+        rows.where(~outgrown)
+        .withColumn("piece", F.lit(0).cast("bigint"))
+        .unionByName(pieces.withColumn("piece", piece).drop("number", "group_size"))
+        .withColumn("link", F.when(F.col("rows") > 1, F.struct("link", "piece")))
+        .drop("rows", "piece")
+        .withColumn("shard", F.pmod("start", F.lit(n_shards)).cast("int"))
+        .checkpoint()
+    )
     room = list(quotas)
-    plan = plan_large(dict(groups.where(F.col("count") * LARGE > quotas[-1]).collect()), room)
-    rows = rows.join(groups, "link", "left").withColumn("link", F.when(F.col("count") > 1, F.col("link"))).checkpoint()
-    is_large = F.coalesce(F.col("count") * LARGE > quotas[-1], F.lit(False))
+    homes = settle_groups(rows.where("link is not null"), room, quota / LARGE).checkpoint()
+    # At most LARGE homes a shard.
+    rows = rows.join(F.broadcast(homes), "link", "left").checkpoint()
+    # Whoever lies where a large group has moved in starts anew in the room left.
     start = _shard_at(F.pmod("start", F.lit(max(1, sum(room)))), room)
-    small = rows.where(~is_large).withColumn("shard", start).drop("start", "count")
-    placed = gather_links(small, room, rounds)
-    if plan:
-        kind = rows.schema["link"].dataType.simpleString()
-        goals = docs.sparkSession.createDataFrame(plan, f"link {kind}, ends array<bigint>, shards array<int>")
-        large = with_group_numbers(rows.where(is_large).drop("start", "count"), "link", ["doc_id"])
-        piece = F.size(F.filter("ends", lambda end: end < F.col("number")))
-        large = large.join(F.broadcast(goals), "link").withColumn("shard", F.get("shards", piece))
-        placed = placed.unionByName(large.drop("ends", "shards", "number", "group_size"))
+    small = rows.where("home is null").withColumn("shard", start).drop("start", "home")
+    large = rows.where("home is not null").withColumn("shard", F.col("home")).drop("start", "home")
+    placed = gather_links(small, room, rounds).unionByName(large)
 
     # Linked rows come first, group by group, so what is over a quota is mostly free to go anywhere.
     placed = with_group_numbers(placed.withColumn("free", F.col("link").isNull()), "shard", ["free", "link", "doc_id"])

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seclog.llm import mixing, neighbours, sharding, url_filter
+from seclog.sources.tables import read_table
+from tests.conftest import data_root
 from tests.llm.rows import documents, texts
 
 
@@ -101,6 +103,35 @@ def test_a_group_larger_than_a_shard_fills_as_few_as_it_needs(spark):
     assert all(len(found[f"pair {i}"]) == 1 for i in range(40))
 
 
+@pytest.mark.parametrize(
+    "n_shards, sizes, fewest",
+    [
+        (4, [5, 5, 5, 5], 0),
+        (5, [6, 4, 4, 3, 3, 2, 2], 0),
+        # Three shards of six: with a four in each, nothing is left for a three.
+        (3, [4, 4, 4, 3, 3], 1),
+        (6, [13, 2, 2, 2], 0),
+    ],
+)
+def test_small_tables_cut_no_more_than_they_must(spark, n_shards, sizes, fewest):
+    """``fewest`` is what the best possible deal cuts, beyond the shards a group fills."""
+    values = [f"group {g}" for g, size in enumerate(sizes) for _ in range(size)]
+    values += [f"own {i}" for i in range(-len(values) % n_shards)]
+    quota = len(values) // n_shards
+    found = shards_by_text(spark, values, n_shards)
+    cut = sum(len(found[f"group {g}"]) - -(-size // quota) for g, size in enumerate(sizes))
+    assert cut == fewest
+
+
+def test_every_linked_document_takes_part_in_propagation(spark, monkeypatch):
+    seen = []
+    settle = sharding.settle_groups
+    monkeypatch.setattr(sharding, "settle_groups", lambda nodes, *rest: (seen.append(nodes.count()), settle(nodes, *rest))[1])
+    values = [f"pair {i % 9}" for i in range(18)] + ["many"] * 20 + [f"own {i}" for i in range(12)]
+    sharding.assign_shards(documents(spark, values), F.xxhash64("text"), 5).count()
+    assert seen == [38]
+
+
 def test_groups_stay_whole_where_they_fill_every_shard(spark):
     found = shards_by_text(spark, [f"pair {i % 700}" for i in range(1400)], 7)
     assert sum(len(shards) > 1 for shards in found.values()) <= 7
@@ -112,12 +143,39 @@ def test_shards_of_few_or_no_rows(spark):
     assert sharding.assign_shards(documents(spark, []), F.xxhash64("text"), 5).count() == 0
 
 
-def test_shared_targets():
+def shared_targets(spark, sizes, weights):
+    rows = [(s, size, float(weights[s])) for s, size in sizes.items()]
+    table = spark.createDataFrame(rows, "source string, source_size bigint, weight double")
+    return {r.source: r.target for r in mixing.share_targets(table).collect()}
+
+
+def test_shared_targets(spark):
     sizes = {"a": 100, "b": 1000, "c": 300, None: 0}
-    targets = mixing.share_targets(sizes, {"a": 5, "b": 2, "c": 1, None: 5})
+    targets = shared_targets(spark, sizes, {"a": 5, "b": 2, "c": 1, None: 5})
     assert targets["a"] == 300 and targets[None] == 0
     assert abs(sum(targets.values()) - 1400) < 1e-6 and abs(targets["b"] - 2 * targets["c"]) < 1e-6
-    assert mixing.share_targets({}, {}) == {}
+    assert shared_targets(spark, {}, {}) == {}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_source_meets_its_target(spark, folder):
+    docs = read_table(spark, str(data_root() / folder), "documents")
+    per_source = mixing.plan_mix(docs).groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"),
+        F.first("target").alias("target"),
+        F.min(F.when(F.col("size") > 0, F.col("size"))).alias("smallest"),
+        F.max("copies").alias("most"),
+    )
+    for r in per_source.collect():
+        assert abs(r.taken - r.target) <= max(0.01 * r.target, r.smallest / 2) and r.most <= 3, r
+
+
+def test_evening_out_reaches_the_nearest_sum():
+    sizes, rounded = np.array([5184, 40, 900, 850, 33, 7]), np.array([1, 0, 1, 1, 0, 1])
+    before = int((sizes * rounded).sum())
+    mixing.even_out(sizes, rounded, 1_756.0)
+    assert abs(int((sizes * rounded).sum()) - (before - 1_756)) <= 7
+    mixing.even_out(np.array([], dtype=int), np.array([], dtype=int), 5.0)
 
 
 def test_rounding_in_pairs_keeps_words_and_chances():
