@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog import schemas as S
-from seclog.operators import audit, campaigns, chains, classifier, dedupe, detect, directory, networks, parse, profile
-from seclog.operators import reports, sessions, sweeps, templates
+from seclog.operators import audit, campaigns, chains, classifier, dedupe, detect, directory, lateral, networks, parse
+from seclog.operators import profile, quantiles, reports, sessions, sweeps, templates, tooling
 from seclog.operators.ids import next_ids
 from seclog.plans import audit as audits
 from seclog.plans import export, hunt, ingest, refresh
@@ -238,6 +238,21 @@ def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.line_templates(tables.auth_lines(spark, data_dir), YEAR)
 
 
+def lateral_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lateral.lateral_movement(tables.auth_events(spark, data_dir))
+
+
+def shared_tooling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tooling.shared_tooling(tables.web_requests(spark, data_dir))
+
+
+def response_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the requests' hourly sketches and answer from those alone."""
+    path = f"{job_dir(spark, 'response_sizes')}/hourly"
+    quantiles.store_size_sketches(tables.web_requests(spark, data_dir), path)
+    return quantiles.response_size_quantiles(spark, path)
+
+
 def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.access_review(_current_directory(spark, data_dir), tables.auth_events(spark, data_dir))
 
