@@ -185,3 +185,21 @@ def merge_web_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     else:
         new = new_web_requests(valid, stored)
     return _merge(warehouse, new, WEB_TABLE)
+
+
+def compact_stored_tables(warehouse: Warehouse) -> DataFrame:
+    """Merge the small files of closed dates in both stored tables.
+
+    Returns (table_name, event_date, row_count, files_before, files_after).
+    """
+    reports = []
+    for table, address in ((AUTH_TABLE, "source_ip"), (WEB_TABLE, "ip")):
+        before = warehouse.files_by_date(table).select("event_date", F.col("files").alias("files_before")).checkpoint()
+        warehouse.merge_closed_dates(table, address)
+        after = warehouse.files_by_date(table).withColumnRenamed("files", "files_after")
+        reports.append(
+            after.join(before, "event_date").select(
+                F.lit(table).alias("table_name"), "event_date", "row_count", "files_before", "files_after"
+            )
+        )
+    return reports[0].union(reports[1])

@@ -10,6 +10,12 @@ A load that is run again under its own name replaces what it wrote before and
 nothing else.  Streams name their loads, so a batch that stopped halfway is
 stored once; other loads get a new name each.  One job at a time may add to a
 table, as ids continue after the largest stored one.
+
+Many small loads leave many small files.  ``merge_closed_dates`` rewrites the
+days before the latest into few files, sorted by address, in a dataset of their
+own.  A list of the loads it replaces is written last, in one file, and readers
+go by that list: until it is there the old files count, and from then on the new
+ones do.  Replaced files stay where they are; nothing reads them any more.
 """
 
 import uuid
@@ -18,12 +24,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seclog.operators.ids import with_consecutive_ids
+from seclog.operators.ids import with_consecutive_ids, with_group_numbers
 from seclog.sources.tables import read_or_none
 
 PARTITION_COLUMN = "event_date"
 LOAD = "load_id"
 MARKS_FOLDER = "_id_marks"
+MERGED_FOLDER = "_merged"
+REPLACED_FOLDER = "_replaced"
+# In merged files, the load that brought a row, and the run that merged it.
+SOURCE_LOAD = "source_load"
+MERGE = "merge_id"
+FILE_BYTES = 128 << 20
 
 
 class Warehouse:
@@ -38,11 +50,40 @@ class Warehouse:
 
     def appended(self, name: str, without: str | None = None) -> DataFrame | None:
         """Rows appended here, except those of the load named ``without``."""
-        return self._loads(self.path(name), F.lit(True) if without is None else F.col(LOAD) != without)
+        rows = self._stored(name)
+        return self._without_load(rows if without is None or rows is None else rows.where(F.col(LOAD) != without))
 
     def appended_by(self, name: str, prefix: str) -> DataFrame | None:
         """Rows of all loads whose name starts with ``prefix``."""
-        return self._loads(self.path(name), F.col(LOAD).startswith(prefix))
+        rows = self._stored(name)
+        return self._without_load(rows if rows is None else rows.where(F.col(LOAD).startswith(prefix)))
+
+    @staticmethod
+    def _without_load(rows: DataFrame | None) -> DataFrame | None:
+        return None if rows is None else rows.drop(LOAD)
+
+    def _stored(self, name: str, *extra: Column) -> DataFrame | None:
+        """Appended rows with the name of their load, merged or not.
+
+        ``extra`` are columns taken from the files, such as their path.
+        """
+        loads = read_or_none(self.spark, self.path(name))
+        if loads is None:
+            return None
+        columns = [c for c in loads.columns if c != LOAD]
+        replaced = read_or_none(self.spark, f"{self.root}/{REPLACED_FOLDER}/{name}")
+        if replaced is None:
+            return loads.select(*columns, LOAD, *extra)
+        # One entry for each folder replaced; folders are listed on the driver anyway.
+        entries = replaced.select(F.concat_ws("/", PARTITION_COLUMN, LOAD), MERGE).collect()
+        merges = sorted({merge for _, merge in entries})
+        live = loads.where(~F.concat_ws("/", PARTITION_COLUMN, LOAD).isin([folder for folder, _ in entries]))
+        merged = self.spark.read.parquet(f"{self.root}/{MERGED_FOLDER}/{name}")
+        # A date merged again is read from its latest merge only.
+        current = replaced.groupBy(PARTITION_COLUMN).agg(F.max(MERGE).alias(MERGE))
+        folders = [r[0] for r in current.select(F.concat_ws("/", PARTITION_COLUMN, MERGE)).collect()]
+        merged = merged.where(F.col(MERGE).isin(merges) & F.concat_ws("/", PARTITION_COLUMN, MERGE).isin(folders))
+        return live.select(*columns, LOAD, *extra).union(merged.select(*columns, F.col(SOURCE_LOAD).alias(LOAD), *extra))
 
     def _loads(self, path: str, wanted: Column) -> DataFrame | None:
         df = read_or_none(self.spark, path)
@@ -81,6 +122,55 @@ class Warehouse:
         dealt = df.hint("rebalance", F.col(PARTITION_COLUMN))
         self.write_load(dealt, self.path(name), load, [PARTITION_COLUMN])
 
+    def files_by_date(self, name: str) -> DataFrame:
+        """event_date, row_count, files and bytes of the appended rows."""
+        path, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+        per_file = self._stored(name, path, size).groupBy(PARTITION_COLUMN, "file").agg(
+            F.count(F.lit(1)).alias("rows"), F.first("size").alias("size")
+        )
+        return per_file.groupBy(PARTITION_COLUMN).agg(
+            F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")
+        )
+
+    def merge_closed_dates(self, name: str, address: str, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite every date before the latest into as few files as its size
+        asks for, rows of one address side by side.
+
+        Dates already held in that many files are left alone.  Rows keep their
+        ids, and later loads may still add to a merged date.
+        """
+        dates = self.files_by_date(name).checkpoint()
+        wanted = F.ceil(F.col("bytes") / file_bytes).alias("wanted")
+        latest = dates.agg(F.max(PARTITION_COLUMN)).first()[0]
+        closed = dates.where(F.col(PARTITION_COLUMN) < F.lit(latest)).select(PARTITION_COLUMN, "files", wanted)
+        closed = closed.where("files > wanted").checkpoint()
+        if closed.isEmpty():
+            return
+        # One row a date.
+        stored = self._stored(name).join(F.broadcast(closed.drop("files")), PARTITION_COLUMN)
+        merge = f"{len(self._merges(name)):08d}-{uuid.uuid4().hex}"
+        numbered = with_group_numbers(stored, PARTITION_COLUMN, [address, "id"])
+        file_no = F.floor((F.col("number") - 1) * F.col("wanted") / F.col("group_size"))
+        (
+            numbered.withColumn("file_no", file_no)
+            .withColumnRenamed(LOAD, SOURCE_LOAD)
+            .withColumn(MERGE, F.lit(merge))
+            .repartition(PARTITION_COLUMN, "file_no")
+            .sortWithinPartitions(PARTITION_COLUMN, "file_no", address, "id")
+            .drop("wanted", "number", "group_size")
+            .write.mode("append")
+            # Small row groups, so that a look-up reads little beside its address.
+            .option("parquet.block.size", 8 << 20)
+            .partitionBy(PARTITION_COLUMN, MERGE, "file_no")
+            .parquet(f"{self.root}/{MERGED_FOLDER}/{name}")
+        )
+        replaced = numbered.select(PARTITION_COLUMN, LOAD).distinct().withColumn(MERGE, F.lit(merge))
+        replaced.coalesce(1).write.mode("append").parquet(f"{self.root}/{REPLACED_FOLDER}/{name}")
+
+    def _merges(self, name: str) -> list[str]:
+        replaced = read_or_none(self.spark, f"{self.root}/{REPLACED_FOLDER}/{name}")
+        return [] if replaced is None else [r[0] for r in replaced.select(MERGE).distinct().collect()]
+
     def overwrite(self, df: DataFrame, name: str, partitioned: bool = False) -> None:
         writer = df.write.mode("overwrite")
         if partitioned:
