@@ -6,6 +6,8 @@ many tokens they hold and how many tokens remain if every document is cut
 there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ def length_histogram(docs: DataFrame, length: Column) -> DataFrame:
     return docs.select(length.cast("bigint").alias("n_tokens")).groupBy("n_tokens").agg(F.count(F.lit(1)).alias("docs"))
 
 
-def context_totals(histogram: DataFrame) -> DataFrame:
-    """For each length L in the histogram, ordered by nothing in particular:
+def context_totals(histogram: DataFrame, limits: Sequence[int] = ()) -> DataFrame:
+    """For each length L in the histogram and each context limit L in ``limits``,
+    whether or not a document has that length, ordered by nothing in particular:
 
     docs: documents of exactly L tokens;
     docs_at_least, tokens_at_least: documents of L tokens or more, their tokens;
@@ -31,10 +34,11 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 
     A length of null counts as 0.  An empty histogram gives no rows.
     """
-    sizes = histogram.select(
-        F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),
-        "docs",
-    ).withColumn("span", F.floor(F.col("n_tokens") / SPAN))
+    sizes = histogram.select(F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), "docs")
+    if limits:
+        asked = F.explode(F.array(*[F.lit(limit).cast("bigint") for limit in limits]))
+        sizes = sizes.union(histogram.sparkSession.range(1).select(asked, F.lit(0).cast("bigint")))
+    sizes = sizes.withColumn("span", F.floor(F.col("n_tokens") / SPAN))
     # Both sides of the join below read it; without a checkpoint every text would be encoded twice.
     shared_dir(histogram.sparkSession)
     sizes = sizes.groupBy("span", "n_tokens").agg(F.sum("docs").alias("docs")).checkpoint()
@@ -59,7 +63,7 @@ def context_totals(histogram: DataFrame) -> DataFrame:
         (F.sum(tokens).over(here) + F.col("later_tokens")).alias("tokens_at_least"),
     )
     shorter = F.col("all_tokens") - F.col("tokens_at_least")
-    return suffix.select(
+    return suffix.where("all_docs > 0").select(
         "n_tokens",
         "docs",
         "docs_at_least",

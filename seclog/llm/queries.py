@@ -27,6 +27,7 @@ from seclog.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 N_SHARDS = 40
+CONTEXT_LIMITS = (512, 1_024, 2_048, 4_096, 8_192, 32_768, 131_072)
 # What a stored record takes besides its text.
 RECORD_BYTES = 16
 
@@ -136,11 +137,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_budgets(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents and tokens at or beyond every encoded length, and what a
-    context limit of that length would leave."""
+    """Documents and tokens at or beyond every encoded length and common context
+    limit, and what a context limit of that length would leave."""
     count = tokenizer.token_count(tokenizer.load_ranks(spark, rank_file(tokenizer_dir)))
     docs = read_table(spark, data_dir, "documents")
-    return length_histogram.context_totals(length_histogram.length_histogram(docs, count("text")))
+    return length_histogram.context_totals(length_histogram.length_histogram(docs, count("text")), CONTEXT_LIMITS)
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

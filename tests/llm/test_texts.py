@@ -269,6 +269,20 @@ def test_length_histogram(docs, values, monkeypatch):
         assert math.isclose(r.quantile, sum(n <= r.n_tokens for n in lengths) / len(lengths))
 
 
+def test_context_limits_that_no_document_has(docs, values, monkeypatch):
+    monkeypatch.setattr(length_histogram, "SPAN", 7)
+    lengths = [len(WORD.findall(t or "")) for t in values]
+    limits = [3, max(lengths), 501, 10**6]
+    histogram = length_histogram.length_histogram(docs, word_count(F.col("text")))
+    got = {r.n_tokens: r for r in length_histogram.context_totals(histogram, limits).collect()}
+    assert sorted(got) == sorted({*lengths, *limits})
+    for limit in limits:
+        assert got[limit].docs == lengths.count(limit)
+        assert got[limit].truncated_tokens == sum(min(n, limit) for n in lengths)
+        assert math.isclose(got[limit].quantile, sum(n <= limit for n in lengths) / len(lengths))
+    assert length_histogram.context_totals(histogram.limit(0), limits).count() == 0
+
+
 def test_empty_tables(spark, ranks):
     empty = documents(spark, [])
     assert quality.judge_documents(empty).count() == 0
