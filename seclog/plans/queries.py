@@ -425,6 +425,24 @@ def threat_hunt_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return hunt.threat_hunt(tables.web_requests(spark, data_dir), tables.auth_events(spark, data_dir), out)
 
 
+def hunt_new_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, data_dir, "new_findings")
+    return hunt.hunt_new_findings(wh, tables.web_lines(spark, data_dir), tables.auth_lines(spark, data_dir), YEAR)
+
+
+def blocklist_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = directory.maintained_directory(
+        tables.directory_entries(spark, data_dir), tables.directory_requests(spark, data_dir)
+    )
+    return hunt.blocklist_export(
+        tables.auth_events(spark, data_dir),
+        tables.web_requests(spark, data_dir),
+        current,
+        tables.ip_verdicts(spark, data_dir),
+        f"{job_dir(spark, 'blocklist')}/addresses",
+    )
+
+
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "full_refresh")
     return refresh.full_refresh(

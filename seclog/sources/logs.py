@@ -55,8 +55,7 @@ def _numbered(files: DataFrame, host: Column, source_file: Column) -> DataFrame:
     starts = blocks.select(
         "_file", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift")
     )
-    # One row per input split (128 MB of text by default), so small at any size.
-    return rows.join(F.broadcast(starts), ["_file", "_block"]).select(
+    return rows.join(starts, ["_file", "_block"]).select(
         "host", "source_file", (F.col("_at") + F.col("_shift")).alias("line_no"), "line"
     )
 

@@ -85,7 +85,9 @@ class CompromiseAlerts:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = auth_events(batch, self.year).where(F.col("timestamp").isNotNull())
-        events = events.select("source_ip", "action", "timestamp", "target_user")
+        # Parsed once; every step below reads it.
+        wanted = F.col("action").isin(S.FAILED_LOGIN, S.SUCCESSFUL_LOGIN)
+        events = events.where(wanted).select("source_ip", "action", "timestamp", "target_user").checkpoint()
         fails = (
             events.where(F.col("action") == S.FAILED_LOGIN)
             .groupBy("source_ip")
