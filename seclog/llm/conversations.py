@@ -229,7 +229,8 @@ def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
     through a task together and no conversation is held in memory.  A
     conversation's rows stay side by side and in order.
     """
-    edits = plans.select("conv_id", "audit", *[F.lit(None).cast(t).alias(c) for c, t in (("turn", "bigint"), ("role", "string"), ("text", "string"))])
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("turn", "bigint"), ("role", "string"), ("text", "string"))]
+    edits = plans.select("conv_id", "audit", *nothing)
     rows = _columns(turns).withColumn("audit", F.lit(None).cast("string")).select(*edits.columns)
     order = ["conv_id", F.col("audit").isNull(), "turn", "role", "text"]
     together = edits.unionByName(rows).repartition("conv_id").sortWithinPartitions(*order)
