@@ -9,7 +9,6 @@ starts with the sessions left open by those before it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seclog import schemas as S
 from seclog.operators.dedupe import dedupe_stored
 from seclog.operators.detect import BRUTE_FORCE_THRESHOLD, with_action
 from seclog.session import shared_dir
@@ -68,7 +67,8 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
     # +1 in the second a session opens, -1 in the first second it is gone.
     gone = F.timestamp_add("SECOND", F.lit(1), F.col("closed_at"))
     ends = F.array(
-        F.struct(F.col("opened_at").alias("at"), F.lit(1).alias("change")), F.struct(gone.alias("at"), F.lit(-1).alias("change"))
+        F.struct(F.col("opened_at").alias("at"), F.lit(1).alias("change")),
+        F.struct(gone.alias("at"), F.lit(-1).alias("change")),
     )
     changes = (
         closed.select("host", F.inline(ends))
@@ -88,11 +88,19 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
     )
     in_day = Window.partitionBy("host", "day").orderBy("at")
     levels = changes.select(
-        "host", "day", "at", "opened", F.sum("change").over(in_day).alias("here"), F.lead("at").over(in_day).alias("next_here")
+        "host",
+        "day",
+        "at",
+        "opened",
+        F.sum("change").over(in_day).alias("here"),
+        F.lead("at").over(in_day).alias("next_here"),
     ).join(carried, ["host", "day"])
     until = F.coalesce("next_here", "next_day")
     stretches = levels.select(
-        "host", "at", "opened", (F.col("here") + F.col("open_before")).alias("open"),
+        "host",
+        "at",
+        "opened",
+        (F.col("here") + F.col("open_before")).alias("open"),
         F.timestamp_diff("SECOND", F.col("at"), until).alias("seconds"),
     )
     # Equal levels are first added up, so that the largest can be picked from few rows.

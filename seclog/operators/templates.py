@@ -23,7 +23,8 @@ def dropped_messages(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Tokens of every non-empty line that parsing drops, those with a digit as
     wildcards, counted per host."""
     outcomes = auth_line_outcomes(lines, year, keep=["host", "received_at", "line"])
-    dropped = outcomes.where(F.col("reason").isin(NO_MATCH, NO_ACTION)).select("host", "received_at", trim_ws("line").alias("line"))
+    dropped = outcomes.where(F.col("reason").isin(NO_MATCH, NO_ACTION))
+    dropped = dropped.select("host", "received_at", trim_ws("line").alias("line"))
     start = F.instr("line", "]: ")
     message = F.when(start > 0, F.substr("line", start + 3)).otherwise(F.col("line"))
     tokens = F.regexp_extract_all(message, F.lit(f"(?U){NWS}+"), F.lit(0))
@@ -80,7 +81,11 @@ def line_templates(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     per_host = (
         messages.join(grow_templates(messages), "message")
         .groupBy(F.array_join("template", " ").alias("template"), "host")
-        .agg(F.sum("line_count").alias("line_count"), F.min("first_received").alias("first"), F.max("last_received").alias("last"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.min("first_received").alias("first"),
+            F.max("last_received").alias("last"),
+        )
     )
     return per_host.groupBy("template").agg(
         F.sum("line_count").alias("line_count"),

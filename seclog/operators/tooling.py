@@ -35,12 +35,12 @@ def _hash(seed: int) -> Column:
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of sets that are near each other in some band."""
-    bands = F.array(
-        *[
-            F.struct(F.lit(b).alias("band"), F.xxhash64(*[f"m{b * ROWS_PER_BAND + r}" for r in range(ROWS_PER_BAND)]).alias("key"))
-            for b in range(BANDS)
-        ]
-    )
+
+    def key(band: int) -> Column:
+        first = band * ROWS_PER_BAND
+        return F.xxhash64(*[f"m{i}" for i in range(first, first + ROWS_PER_BAND)])
+
+    bands = F.array(*[F.struct(F.lit(b).alias("band"), key(b).alias("key")) for b in range(BANDS)])
     signature = F.array(*[f"m{i}" for i in range(BANDS * ROWS_PER_BAND)])
     banded = sets.select("tools", signature.alias("signature"), F.inline(bands))
     in_order = Window.partitionBy("band", "key").orderBy("signature", "tools")
@@ -73,7 +73,8 @@ def shared_tooling(web: DataFrame, threshold: int = 5, percent: int = 80) -> Dat
     b = held.select(F.col("tools").alias("b"), "path", F.col("n").alias("n_b"))
     common = pairs.join(a, "a").join(b, ["b", "path"]).groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("n"))
     either = F.col("n_a") + F.col("n_b") - F.col("n")
-    links = common.where(100 * F.col("n") >= percent * either).select(F.concat_ws("|", "a", "b").alias("via"), F.array("a", "b").alias("both"))
+    alike = common.where(100 * F.col("n") >= percent * either)
+    links = alike.select(F.concat_ws("|", "a", "b").alias("via"), F.array("a", "b").alias("both"))
     ends = links.select("via", F.explode("both").alias("tools")).join(sets.select("tools", "ip"), "tools")
     edges = scanners.select(F.col("ip").alias("node"), F.col("tools").alias("via")).union(
         ends.select(F.col("ip").alias("node"), "via")

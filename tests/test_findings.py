@@ -63,7 +63,12 @@ def test_block_list_never_holds_employees(spark, data_dir, tmp_path):
     auth, web = tables.auth_events(spark, data_dir), tables.web_requests(spark, data_dir)
     attackers = [r.source_ip for r in detect.brute_force(auth).collect() if r.source_ip != "127.0.0.1"]
     directory = spark.createDataFrame([(attackers[0],), (attackers[0],), (None,), ("192.0.2.99",)], "approved_ip string")
-    labels = [(1, attackers[0], "benign", T0), (2, attackers[1], "malicious", T0), (3, attackers[1], "benign", T0), (4, attackers[2], "malicious", T0)]
+    labels = [
+        (1, attackers[0], "benign", T0),
+        (2, attackers[1], "malicious", T0),
+        (3, attackers[1], "benign", T0),
+        (4, attackers[2], "malicious", T0),
+    ]
     verdicts = spark.createDataFrame(labels, "verdict_id bigint, ip string, verdict string, labeled_at timestamp_ntz")
     path = str(tmp_path / "list")
     for _ in range(2):  # The second list replaces the first.

@@ -63,7 +63,7 @@ def test_narrowest_network_decides(spark):
         "192.0.2.2", "192.0.2.0", "192.0.2.200", "192.0.99.1", "192.1.0.1", "192.0.2.1", "192.0.02.2", "127.0.0.1",
         "2001:db8::", "2001:DB8:0:0::2", "2001:db8:ffff::", "2001:db9::1", "::ffff:c000:202", "::ffff:192.0.2.9",
         "255.255.0.0", "0.0.255.255", "fe80::1%eth0", "", "x",
-    ]
+    ]
     labels = spark.createDataFrame(verdicts, "ip string, verdict string, labeled_at timestamp_ntz, verdict_id bigint")
     seen = spark.createDataFrame([(t,) for t in texts], "ip string")
     got = verdict_by_network(labels, seen.select(F.col("ip").alias("source_ip")), seen)
