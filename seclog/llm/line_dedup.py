@@ -2,10 +2,12 @@
 
 Only hashes travel: each long enough line becomes a hash with its document and
 position.  The hashes are range partitioned and sorted by (hash, document from
-the largest id down, position), so the copy to keep is the first of its hash,
-and a line held by a large share of all documents spreads over several
-partitions.  Each partition sums up its stretch of a hash; joining those few
-sums tells every copy whether to stay.
+the largest id down, position), so one pass over each partition meets the copy
+to keep first and tells all later ones to go.
+
+A line held by a large share of all documents would fill a task.  A sketch
+names such hashes; they are partitioned by blocks of document ids too, and only
+their few totals are joined to their copies afterwards.
 
 The answer is a bitmap per document, not text: 64 lines to a word, and only
 the words in which a line is dropped.
@@ -18,6 +20,11 @@ from seclog.llm.words import BLANKS, lower_ascii
 from seclog.session import shared_dir
 
 WORD_BITS = 64
+# Hashes of over one in so many lines are split by blocks of 2^16 document ids.
+FREQUENT_SHARE = 1_000
+SKETCH_ITEMS = 10_000
+ID_BLOCK_BITS = 16
+STRETCH = ("h1", "h2", "id_block")
 
 
 def _lines(text: Column) -> Column:
@@ -45,6 +52,36 @@ def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     return held.select("doc_id", "text_id", "line.*")
 
 
+def frequent_hashes(hashes: DataFrame) -> DataFrame:
+    """h1 of the hashes that make up more than one in FREQUENT_SHARE lines, so
+    never more than that many rows; ``frequent`` is true."""
+    top = F.expr(f"approx_top_k(h1, {FREQUENT_SHARE}, {SKETCH_ITEMS})")
+    found = hashes.agg(top.alias("top"), F.count("h1").alias("n")).select("n", F.explode("top").alias("top"))
+    return found.where(F.col("top.count") * FREQUENT_SHARE > F.col("n")).select(
+        F.col("top.item").alias("h1"), F.lit(True).alias("frequent")
+    )
+
+
+def first_copies(hashes: DataFrame) -> DataFrame:
+    """The hashes with ``keeper``, the first document met in their stretch, and
+    ``docs``, how many documents the stretch has.
+
+    A stretch is all of a hash or, if it is ``frequent``, its part in one block
+    of ids.  Its rows lie together in one sorted partition.
+    """
+    in_order = Window.partitionBy(*STRETCH).orderBy(F.desc("doc_id"))
+    return (
+        hashes.join(F.broadcast(frequent_hashes(hashes)), "h1", "left")
+        .withColumn("frequent", F.col("frequent").isNotNull())
+        .withColumn("id_block", F.when(F.col("frequent"), F.shiftright("doc_id", ID_BLOCK_BITS)))
+        .repartitionByRange(*STRETCH)
+        .sortWithinPartitions(*STRETCH, F.desc("doc_id"), "text_id", "position")
+        .withColumn("keeper", F.first("doc_id").over(in_order))
+        .withColumn("nth_doc", F.dense_rank().over(in_order))
+        .withColumn("docs", F.max("nth_doc").over(Window.partitionBy(*STRETCH)))
+    )
+
+
 def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """Which lines each document keeps: doc_id, text_id and ``words``, an array
     of (word, bits) in which bit i of word w is 1 if line 64 * w + i stays.
@@ -55,32 +92,23 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     doc_id counts as one document, smaller than any other.
     """
     shared_dir(docs.sparkSession)
-    order = [F.col("h1"), F.col("h2"), F.desc("doc_id"), F.col("text_id"), F.col("position")]
     # Range partitioning reads its input twice, so the texts are hashed before.
-    sorted_lines = (
-        line_hashes(docs, min_chars)
-        .checkpoint()
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("run", F.spark_partition_id())
-        .checkpoint()
-    )
-    # A run is one partition's stretch of a hash, from its first to its last document.
-    unnamed = F.bool_or(F.col("doc_id").isNull())
-    runs = sorted_lines.groupBy("run", "h1", "h2").agg(
-        (F.count_distinct("doc_id") + unnamed.cast("int")).alias("docs"),
-        F.max("doc_id").alias("first"),
-        F.when(~unnamed, F.min("doc_id")).alias("last"),
+    hashes = line_hashes(docs, min_chars).checkpoint()
+    found = first_copies(hashes)
+    later_copy = ~F.col("doc_id").eqNullSafe(F.col("keeper"))
+    found = found.where(F.col("frequent") | (later_copy & (F.col("docs") >= min_docs))).checkpoint()
+    # The stretches of a frequent hash add up to one row, so these are few.
+    whole = (
+        found.where("frequent")
+        .groupBy(*STRETCH)
+        .agg(F.max("docs").alias("docs"), F.max("keeper").alias("keeper"))
+        .groupBy("h1", "h2")
+        .agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
     )
-    key = Window.partitionBy("h1", "h2")
-    in_order = key.orderBy("run")
-    # A document whose lines lie on both sides of a partition's edge counts once.
-    split = F.lag("run").over(in_order).isNotNull() & F.lag("last").over(in_order).eqNullSafe(F.col("first"))
-    runs = runs.withColumn("new_docs", F.col("docs") - split.cast("int"))
-    runs = runs.select(
-        "run", "h1", "h2", F.sum("new_docs").over(key).alias("all_docs"), F.max("first").over(key).alias("keeper")
-    ).where(F.col("all_docs") >= min_docs)
-    dropped = sorted_lines.join(runs, ["run", "h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    spread = found.where("frequent").drop("docs", "keeper").join(F.broadcast(whole), ["h1", "h2"])
+    place = ["doc_id", "text_id", "position"]
+    spread = spread.where(later_copy & (F.col("docs") >= min_docs)).select(*place)
+    dropped = found.where("NOT frequent").select(*place).union(spread)
     bit = F.expr(f"shiftleft(1L, position % {WORD_BITS})")
     words = (
         dropped.withColumn("word", F.floor(F.col("position") / WORD_BITS).cast("int"))

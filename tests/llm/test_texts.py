@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -126,6 +127,26 @@ def test_line_dedup_splits_a_line_that_every_document_holds(spark):
     assert got == brute_line_dedup(own, range(1, 301))
 
 
+def test_line_dedup_of_rare_lines_takes_one_shuffle_of_hashes(spark):
+    rng = random.Random(5)
+    # 2,500 lines, each in 1 to 7 documents and so below the share of frequent ones.
+    held = [[] for _ in range(200)]
+    for i in range(2_500):
+        for doc in rng.sample(held, rng.randint(1, 7)):
+            doc.append(f"passage number {i} " + "y" * 40)
+    values = ["\n".join(lines) for lines in held]
+    docs = documents(spark, values)
+    hashes = line_dedup.line_hashes(docs, 40)
+    assert line_dedup.frequent_hashes(hashes).count() == 0
+    plan = line_dedup.first_copies(hashes)._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("Initial Plan")[-1]
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    assert plan.count("Sort [") == 1 and "Python" not in plan
+    got = line_dedup.apply_bitmaps(docs, line_dedup.shared_line_bitmaps(docs))
+    got = {r[0]: tuple(r[1:]) for r in got.select("row.doc_id", "n_lines", "n_dropped", "kept_text").collect()}
+    assert got == brute_line_dedup(values, range(1, 201))
+
+
 def test_dropping_lines_keeps_every_document(docs):
     out = line_dedup.drop_shared_lines(docs)
     assert out.columns == docs.columns and out.count() == docs.count()
@@ -149,8 +170,6 @@ def brute_fingerprint(text, n=3):
 
 def near_copies():
     """Long texts and copies in which one or two words differ."""
-    import random
-
     rng = random.Random(4)
     out = []
     for _ in range(6):
@@ -189,16 +208,27 @@ def test_one_row_stays_of_repeated_rows(spark):
 
 
 @pytest.mark.parametrize("max_bits", [1, 3, 6])
-def test_near_fingerprints_lose_no_pair(spark, max_bits):
-    import random
-
+def test_near_fingerprints_lose_no_pair(spark, monkeypatch, max_bits):
     rng = random.Random(8)
     base = [rng.getrandbits(64) for _ in range(40)] + [0, 2**64 - 1]
     values = {b ^ sum(1 << k for k in rng.sample(range(64), d)) for b in base for d in range(8) for _ in range(3)}
     expected = {tuple(sorted((a, b))) for a in values for b in values if a != b and (a ^ b).bit_count() <= max_bits}
     signed = [(v - 2**64 if v >> 63 else v,) for v in values]
-    got = simhash.near_fingerprints(spark.createDataFrame(signed, "fingerprint bigint"), max_bits).collect()
-    assert {tuple(sorted((a % 2**64, b % 2**64))) for a, b in got} == expected
+    prints = spark.createDataFrame(signed, "fingerprint bigint")
+    for shared in (1, 2, 5):
+        monkeypatch.setattr(simhash, "shared_blocks", lambda *_: shared)
+        got = simhash.near_fingerprints(prints, max_bits).collect()
+        assert {tuple(sorted((a % 2**64, b % 2**64))) for a, b in got} == expected
+
+
+def test_fingerprint_cells_fit_the_table(spark):
+    assert [simhash.shared_blocks(10**n, 3) for n in (2, 4, 8, 10)] == [1, 2, 5, 8]
+    pairs = []
+    for n in (2_000, 32_000):
+        prints = spark.range(n).select(F.xxhash64("id").alias("fingerprint"))
+        pairs.append(simhash.cell_mates(prints, 3, simhash.shared_blocks(n, 3)).count())
+    # Sixteen times the fingerprints; comparing within fixed cells would take 256 times the pairs.
+    assert pairs[1] < 16 * pairs[0]
 
 
 def test_language_model(docs, values):
