@@ -8,10 +8,13 @@ and mapped to its number of set bits per segment.  The Manhattan distance of
 two such maps is never more than the number of differing bits, so candidates
 come from a range join in that coarser space: the segments form more blocks
 than the distance allows to differ, hence near maps share whole blocks, the
-grid cells of the join.  Each candidate is then compared bit by bit.
+grid cells of the join.  The more fingerprints there are, the more blocks a
+cell spans, so that cells stay small.  Each candidate is then compared bit by
+bit.
 """
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,9 @@ from seclog.session import shared_dir
 
 SEED = 42
 BITS = 64
-BLOCKS_BEYOND_DISTANCE = 2
+MAX_SHARED_BLOCKS = 8
+# How often two random fingerprints set equally many bits of a two-bit segment.
+EQUAL_SEGMENT = 3 / 8
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
@@ -64,31 +69,53 @@ def segment_counts(value: str) -> str:
     return f"(shiftleft({both}, 1) | {any_})"
 
 
-def _cells(max_bits: int) -> list[int]:
+def shared_blocks(n_prints: int, max_bits: int) -> int:
+    """How many whole blocks near maps are asked to share.
+
+    More blocks mean more copies of each fingerprint but fewer chance meetings
+    in its cells; this number makes the sum of both least.
+    """
+
+    def rows(shared: int) -> float:
+        n = max_bits + shared
+        return comb(n, shared) * (1 + n_prints * EQUAL_SEGMENT ** (BITS / 2 * shared / n))
+
+    return min(range(1, MAX_SHARED_BLOCKS + 1), key=rows)
+
+
+def _cells(max_bits: int, shared: int) -> list[int]:
     """Masks over the segment map: each leaves the blocks that one choice of
     differing blocks would not touch.  Near maps agree on at least one mask."""
-    n = max_bits + BLOCKS_BEYOND_DISTANCE
+    n = max_bits + shared
     edges = [2 * round(i * BITS / 2 / n) for i in range(n + 1)]
     blocks = [((1 << b) - 1) & ~((1 << a) - 1) for a, b in zip(edges, edges[1:])]
-    masks = [sum(same) for same in combinations(blocks, BLOCKS_BEYOND_DISTANCE)]
+    masks = [sum(same) for same in combinations(blocks, shared)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs (a, b) of the given distinct ``fingerprint`` values that differ in
-    1 to ``max_bits`` bits, each once or more."""
-    masks = F.array(*[F.lit(m) for m in _cells(max_bits)])
+def cell_mates(prints: DataFrame, max_bits: int, shared: int) -> DataFrame:
+    """Pairs a < b of distinct ``fingerprint`` values that share a grid cell,
+    each with its segment map; once for every cell they share."""
+    masks = F.array(*[F.lit(m) for m in _cells(max_bits, shared)])
     points = prints.select("fingerprint", F.expr(segment_counts("fingerprint")).alias("counts"))
     cells = points.select("fingerprint", "counts", F.posexplode(masks).alias("grid", "mask")).select(
         "grid", F.col("counts").bitwiseAND(F.col("mask")).alias("cell"), "counts", "fingerprint"
     )
     a, b = cells.alias("a"), cells.alias("b")
-    near = F.expr(
-        "a.grid = b.grid AND a.cell = b.cell AND a.fingerprint < b.fingerprint"
-        f" AND bit_count(a.counts ^ b.counts) <= {max_bits}"
-        f" AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_bits}"
+    return a.join(b, F.expr("a.grid = b.grid AND a.cell = b.cell AND a.fingerprint < b.fingerprint")).select(
+        F.col("a.fingerprint").alias("a"),
+        F.col("b.fingerprint").alias("b"),
+        F.col("a.counts").alias("a_counts"),
+        F.col("b.counts").alias("b_counts"),
     )
-    return a.join(b, near).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+
+
+def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """Pairs (a, b) of the given distinct ``fingerprint`` values that differ in
+    1 to ``max_bits`` bits, each once or more."""
+    mates = cell_mates(prints, max_bits, shared_blocks(prints.count(), max_bits))
+    near = f"bit_count(a_counts ^ b_counts) <= {max_bits} AND bit_count(a ^ b) <= {max_bits}"
+    return mates.where(near).select("a", "b")
 
 
 def _components(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
