@@ -20,10 +20,10 @@ from seclog.llm.words import BLANKS, lower_ascii
 from seclog.session import shared_dir
 
 WORD_BITS = 64
-# Hashes of over one in so many lines are split by blocks of 2^16 document ids.
+# Hashes of over one in so many lines are split by blocks of 2^12 document ids.
 FREQUENT_SHARE = 1_000
 SKETCH_ITEMS = 10_000
-ID_BLOCK_BITS = 16
+ID_BLOCK_BITS = 12
 STRETCH = ("h1", "h2", "id_block")
 
 
