@@ -1,21 +1,25 @@
 """Line-first cleaning of documents.
 
 Lines of symbols or shouting, lists of links, menus and boilerplate go; the
-rest stay in place.  A document that loses too much of
-its text this way was mostly such lines and is rejected, as is one that is too
-short or repeats itself too much.
+rest stay in place.  A document that loses too much of its text this way was
+mostly such lines and is rejected, as is one that is too short or repeats
+itself too much.
+
+Boilerplate in any language is learned from the documents themselves: it is
+what many different pages begin or end with.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclog.llm.batches import hand_over_few_texts
-from seclog.llm.words import BLANKS, words
+from seclog.llm.words import BLANKS, lower_ascii, words
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -40,6 +44,8 @@ _LINK_MARK = re.compile(r"(?:^|\s)[|»›>•·/]+(?=\s|$)")
 _STOP = re.compile(r"[.!?:;…。！？]")
 # Words only, without a mark at the end.
 _ENTRY = re.compile(r"\s*[^\W\d_](?:[\w\s&+/(),.'’-]*[\w)+'’])?\s*")
+_NUMBER = re.compile("[0-9]+")
+_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _NOISY_WORD = re.compile(r"[^\w\s]{3}|!!")
 
 
@@ -58,9 +64,45 @@ class LineRules:
     menu_entries: int = 3
     unpunctuated_words: int = 60
     boilerplate_words: int = 25
+    boilerplate_chars: int = 200
+    edge_lines: int = 3
+    min_pages: int = 20
+    min_page_share: float = 1e-4
     max_loss: float = 0.5
 
 
+def edge_boilerplate(docs: DataFrame, rules: LineRules = LineRules()) -> frozenset[str]:
+    """Short lines that many different pages begin or end with.
+
+    Lines are compared with A-Z lower-cased, outer blanks stripped and numbers
+    as 0.  Pages with the same longest line count once, so copies of one page
+    do not make its lines boilerplate.  A line must be on ``min_page_share`` of
+    all documents, which bounds the result: 60,000 lines with the default rules.
+    """
+    lines = F.filter(
+        F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS))), lambda line: line != ""
+    )
+    edges = F.concat(F.slice("lines", 1, rules.edge_lines), F.slice(F.reverse("lines"), 1, rules.edge_lines))
+    page = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line), F.xxhash64(line))))
+    min_pages = max(rules.min_pages, rules.min_page_share * docs.count())
+    found = (
+        docs.select(lines.alias("lines"))
+        .select(F.explode(edges).alias("line"), page.alias("page"))
+        .where(F.length("line") <= rules.boilerplate_chars)
+        .select(F.regexp_replace(lower_ascii(F.col("line")), "[0-9]+", "0").alias("line"), "page")
+        .distinct()
+        .groupBy("line")
+        .count()
+        .where(F.col("count") >= min_pages)
+    )
+    return frozenset(r.line for r in found.select("line").collect())
+
+
+def _line_key(line: str) -> str:
+    """A line in the form in which ``edge_boilerplate`` compares it."""
+    return _NUMBER.sub("0", line.strip(BLANKS).translate(_LOWER))
+
+
 def keep_line(line: str, rules: LineRules) -> bool:
     """Whether a line reads as running text.  Blank lines are kept."""
     parts = line.split()
@@ -89,23 +131,42 @@ def is_entry(line: str, rules: LineRules) -> bool:
     return len(line) <= rules.entry_chars and len(line.split()) <= rules.entry_words and bool(_ENTRY.fullmatch(line))
 
 
-def keep_lines(lines: list[str], rules: LineRules) -> list[str]:
-    """The lines that read as running text, without menus of one entry a line.
+def is_menu(entries: list[str], text_before: str, text_after: bool) -> bool:
+    """Whether entries in a row, one a line, are a menu and not part of an article.
+
+    Menus stand before or after all running text and have entries of one word.
+    A list has text on both sides or is announced by a colon; a table has two
+    words or more in every line.
+    """
+    if text_before and (text_after or text_before.rstrip().endswith((":", "："))):
+        return False
+    return any(len(entry.split()) == 1 for entry in entries)
+
+
+def keep_lines(lines: list[str], rules: LineRules, boilerplate: frozenset[str] = frozenset()) -> list[str]:
+    """The lines that read as running text, without menus of one entry a line
+    and without ``boilerplate`` among the first and last lines.
 
-    A menu is a run of entries with no text in between; blank and failing
-    lines do not end it.  Headings have text after them and stay.
+    Blank and failing lines do not end a run of entries.  Too few entries for a
+    menu are headings and stay.
     """
     keep = [keep_line(line, rules) for line in lines]
-    run = []
-    for i, line in enumerate(lines):
-        if is_entry(line, rules):
+    filled = [i for i, line in enumerate(lines) if line.strip(BLANKS)]
+    if boilerplate:
+        for i in {*filled[: rules.edge_lines], *filled[-rules.edge_lines :]}:
+            keep[i] = keep[i] and _line_key(lines[i]) not in boilerplate
+    runs, run, before = [], [], ""
+    for i in filled:
+        if is_entry(lines[i], rules):
             run.append(i)
-            if len(run) >= rules.menu_entries:
-                for entry in run:
-                    keep[entry] = False
-                run = run[-rules.menu_entries + 1 :]
-        elif keep[i] and line.strip():
-            run = []
+        elif keep[i] and lines[i].strip():
+            runs.append((run, before))
+            run, before = [], lines[i]
+    for entries, text_before in [*runs, (run, before)]:
+        text_after = entries is not run
+        if len(entries) >= rules.menu_entries and is_menu([lines[i] for i in entries], text_before, text_after):
+            for i in entries:
+                keep[i] = False
     return [line for line, kept in zip(lines, keep) if kept]
 
 
@@ -123,7 +184,7 @@ def repeated_words(found: list[bytes]) -> int:
     return covered
 
 
-def judge_text(text: str | None, rules: LineRules) -> dict:
+def judge_text(text: str | None, rules: LineRules, boilerplate: frozenset[str] = frozenset()) -> dict:
     """Measures of the whole text, the cleaned text and the verdict."""
     text = text or ""
     found = words(text)
@@ -132,7 +193,7 @@ def judge_text(text: str | None, rules: LineRules) -> dict:
     filled = [line for line in lines if line.strip(BLANKS)]
     repeats = repeated_words(found)
     base_failed = n_words < rules.min_words or 100 * repeats > rules.max_repeat_percent * n_words
-    kept = keep_lines(lines, rules)
+    kept = keep_lines(lines, rules, boilerplate)
     left = sum(map(len, kept))
     whole = sum(map(len, lines))
     return {
@@ -154,7 +215,7 @@ _REPORT = pa.struct(
 )
 
 
-def line_report(text: Column, rules: LineRules = LineRules()) -> Column:
+def line_report(text: Column, rules: LineRules = LineRules(), boilerplate: frozenset[str] = frozenset()) -> Column:
     """A struct with the fields of ``judge_text`` for each text."""
 
     @F.arrow_udf(
@@ -162,7 +223,7 @@ def line_report(text: Column, rules: LineRules = LineRules()) -> Column:
         " base_failed boolean, lost_share double, kept boolean, clean_text string>"
     )
     def report(texts: pa.Array) -> pa.Array:
-        return pa.array([judge_text(t.as_py(), rules) for t in texts], type=_REPORT)
+        return pa.array([judge_text(t.as_py(), rules, boilerplate) for t in texts], type=_REPORT)
 
     # Else Spark would judge every text twice, once to filter by the verdict.
     return report.asNondeterministic()(text)
@@ -176,7 +237,8 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     judged alike; an empty table gives no rows.
     """
     hand_over_few_texts(docs.sparkSession)
-    return docs.select("doc_id", line_report(F.col("text"), rules).alias("r")).select("doc_id", "r.*")
+    report = line_report(F.col("text"), rules, edge_boilerplate(docs, rules))
+    return docs.select("doc_id", report.alias("r")).select("doc_id", "r.*")
 
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -185,6 +247,7 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     hand_over_few_texts(docs.sparkSession)
     columns = docs.columns
     row = F.struct(*[F.col(c) for c in columns])
-    judged = docs.select(row.alias("row"), line_report(F.col("text"), rules).alias("r")).where("r.kept")
+    report = line_report(F.col("text"), rules, edge_boilerplate(docs, rules))
+    judged = docs.select(row.alias("row"), report.alias("r")).where("r.kept")
     changed = {"text": F.col("r.clean_text"), "n_chars": F.length("r.clean_text").cast("bigint")}
     return judged.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in columns])

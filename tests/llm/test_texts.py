@@ -89,6 +89,40 @@ def test_menus_of_one_entry_a_line_go_and_headings_stay():
     assert quality.judge_text(" ".join(words), rules)["kept"]
 
 
+def test_lists_and_tables_in_an_article_stay():
+    rules = quality.LineRules()
+    prose = "The river rose in the night, and by morning the lower fields were under water."
+    capitals = ["France Paris", "Germany Berlin", "New Zealand Wellington", "Peru Lima", "Kenya Nairobi"] * 6
+    boats = ["Heron", "Otter", "Kingfisher", "Old Swan"]
+    for article in ([prose, *capitals], [prose, *boats, prose], ["These boats were lost:", "", *boats]):
+        assert quality.keep_lines(article, rules) == article
+
+
+def test_boilerplate_is_learned_in_any_language(spark):
+    rng = random.Random(6)
+    notices = [
+        "© 2024 Alle Rechte vorbehalten",
+        "Diese Seite verwendet Cookies, um Inhalte anzupassen.",
+        "Ce site utilise des cookies pour mesurer son audience.",
+        "Todos los derechos reservados.",
+    ]
+    # Made-up pages: 25 for each notice, with years that differ.
+    pages = [f"{sentence(rng, 15)}\n{sentence(rng, 30)}" for _ in range(100)]
+    texts_ = [
+        f"{p}\n {notices[i % 4].replace('2024', str(2000 + i))}\t" if i % 8 < 4 else f"{notices[i % 4]}\n\n{p}"
+        for i, p in enumerate(pages)
+    ]
+    # Copies of one page share their last line with each other only.
+    copied = f"{sentence(rng, 40)}\nThe end of a page that was copied."
+    docs = documents(spark, [*texts_, *[copied] * 30, None, ""])
+    learned = quality.edge_boilerplate(docs)
+    assert learned == {n.replace("2024", "0").translate(quality._LOWER) for n in notices}
+    cleaned = {r.doc_id: r.text.strip() for r in quality.clean_documents(docs).collect()}
+    assert cleaned and all(cleaned[i] == (pages[i - 1] if i <= 100 else copied) for i in cleaned)
+    assert {101, 130} < set(cleaned) and len(cleaned) > 100
+    assert quality.edge_boilerplate(documents(spark, [])) == frozenset()
+
+
 def brute_line_dedup(values, ids, min_docs=5):
     strip = " \t\n\x0b\x0c\r"
     split = [(t or "").split("\n") for t in values]
