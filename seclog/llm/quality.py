@@ -98,9 +98,15 @@ def edge_boilerplate(docs: DataFrame, rules: LineRules = LineRules()) -> frozens
     return frozenset(r.line for r in found.select("line").collect())
 
 
-def _line_key(line: str) -> str:
-    """A line in the form in which ``edge_boilerplate`` compares it."""
-    return _NUMBER.sub("0", line.strip(BLANKS).translate(_LOWER))
+def drop_boilerplate(lines: list[str], rules: LineRules, boilerplate: frozenset[str]) -> list[str]:
+    """The lines without those of ``edge_boilerplate`` among the first and last."""
+    filled = [i for i, line in enumerate(lines) if line.strip(BLANKS)] if boilerplate else []
+    dropped = {
+        i
+        for i in {*filled[: rules.edge_lines], *filled[-rules.edge_lines :]}
+        if _NUMBER.sub("0", lines[i].strip(BLANKS).translate(_LOWER)) in boilerplate
+    }
+    return [line for i, line in enumerate(lines) if i not in dropped] if dropped else lines
 
 
 def keep_line(line: str, rules: LineRules) -> bool:
@@ -143,25 +149,20 @@ def is_menu(entries: list[str], text_before: str, text_after: bool) -> bool:
     return any(len(entry.split()) == 1 for entry in entries)
 
 
-def keep_lines(lines: list[str], rules: LineRules, boilerplate: frozenset[str] = frozenset()) -> list[str]:
-    """The lines that read as running text, without menus of one entry a line
-    and without ``boilerplate`` among the first and last lines.
+def keep_lines(lines: list[str], rules: LineRules) -> list[str]:
+    """The lines that read as running text, without menus of one entry a line.
 
     Blank and failing lines do not end a run of entries.  Too few entries for a
     menu are headings and stay.
     """
     keep = [keep_line(line, rules) for line in lines]
-    filled = [i for i, line in enumerate(lines) if line.strip(BLANKS)]
-    if boilerplate:
-        for i in {*filled[: rules.edge_lines], *filled[-rules.edge_lines :]}:
-            keep[i] = keep[i] and _line_key(lines[i]) not in boilerplate
     runs, run, before = [], [], ""
-    for i in filled:
-        if is_entry(lines[i], rules):
+    for i, line in enumerate(lines):
+        if is_entry(line, rules):
             run.append(i)
-        elif keep[i] and lines[i].strip():
+        elif keep[i] and line.strip():
             runs.append((run, before))
-            run, before = [], lines[i]
+            run, before = [], line
     for entries, text_before in [*runs, (run, before)]:
         text_after = entries is not run
         if len(entries) >= rules.menu_entries and is_menu([lines[i] for i in entries], text_before, text_after):
@@ -185,7 +186,11 @@ def repeated_words(found: list[bytes]) -> int:
 
 
 def judge_text(text: str | None, rules: LineRules, boilerplate: frozenset[str] = frozenset()) -> dict:
-    """Measures of the whole text, the cleaned text and the verdict."""
+    """Measures of the whole text, the cleaned text and the verdict.
+
+    Good pages carry learned boilerplate too, so it goes first and does not
+    count as lost text; a page with nothing else is rejected.
+    """
     text = text or ""
     found = words(text)
     n_words = len(found)
@@ -193,9 +198,10 @@ def judge_text(text: str | None, rules: LineRules, boilerplate: frozenset[str] =
     filled = [line for line in lines if line.strip(BLANKS)]
     repeats = repeated_words(found)
     base_failed = n_words < rules.min_words or 100 * repeats > rules.max_repeat_percent * n_words
-    kept = keep_lines(lines, rules, boilerplate)
+    own = drop_boilerplate(lines, rules, boilerplate)
+    kept = keep_lines(own, rules)
     left = sum(map(len, kept))
-    whole = sum(map(len, lines))
+    whole = sum(map(len, own))
     return {
         "n_words": n_words,
         "word_chars": len(text) - sum(map(text.count, BLANKS)),
@@ -204,7 +210,7 @@ def judge_text(text: str | None, rules: LineRules, boilerplate: frozenset[str] =
         "n_repeat_words": repeats,
         "base_failed": base_failed,
         "lost_share": 1 - left / whole if whole else 0.0,
-        "kept": not base_failed and whole - left <= rules.max_loss * whole,
+        "kept": not base_failed and whole - left <= rules.max_loss * whole and left > 0,
         "clean_text": "\n".join(kept),
     }
 
