@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,8 +219,9 @@ def test_mixed_documents_are_repeated_as_planned(spark):
 
 
 def test_nearest_vectors(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 400)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 30)
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 60)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 10)
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 16)  # some cells are searched in parts
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((30, 16)) * 2
     vectors = [(centres[i % 30] + rng.standard_normal(16)).astype(np.float32).tolist() for i in range(1200)]
@@ -243,3 +245,24 @@ def test_nearest_vectors(spark, monkeypatch):
     assert found >= 0.95 * total
     assert not got or all(q >= len(vectors) for q in got)
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_queries_skip_cells_that_hold_no_better_vector(monkeypatch):
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((40, 32)) * 3
+    vectors = centres[rng.integers(40, size=8_000)] + 0.3 * rng.standard_normal((8_000, 32))
+    points = neighbours.places(pa.array(vectors.tolist()))
+    cell = neighbours.Borders(points[::4], depth=6).cells(points)
+    filled = np.unique(cell)
+    low, high = (np.array([f(points[cell == c], axis=0) for c in filled]) for f in (np.min, np.max))
+    cell_map = neighbours.CellMap(filled, low, high)
+    read = found = 0
+    for q in range(0, 8_000, 80):
+        scores = vectors @ vectors[q]
+        first = cell_map.route(points[q], None)
+        floor = np.sort(scores[np.isin(cell, first)])[-20]
+        visited = np.isin(cell, [*first, *cell_map.route(points[q], floor)])
+        read += visited.mean()
+        found += visited[np.argsort(-scores)[:20]].mean()
+    assert read < 50  # under half of the vectors for each of 100 queries
+    assert found > 95
