@@ -31,10 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet dataset, or None when the path does not exist."""
+def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet dataset, or None when the path does not exist.
+
+    With a ``schema``, no file is opened to find out its columns.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as err:
         # A missing folder, or one that holds no data files yet.
         if any(m in str(err) for m in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):

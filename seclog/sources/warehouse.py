@@ -85,10 +85,6 @@ class Warehouse:
         merged = merged.where(F.col(MERGE).isin(merges) & F.concat_ws("/", PARTITION_COLUMN, MERGE).isin(folders))
         return live.select(*columns, LOAD, *extra).union(merged.select(*columns, F.col(SOURCE_LOAD).alias(LOAD), *extra))
 
-    def _loads(self, path: str, wanted: Column) -> DataFrame | None:
-        df = read_or_none(self.spark, path)
-        return None if df is None else df.where(wanted).drop(LOAD)
-
     def write_load(self, df: DataFrame, path: str, load: str | None, partition_by: Sequence[str] = ()) -> None:
         """Write a load's rows, replacing those it wrote before."""
         (
@@ -164,6 +160,8 @@ class Warehouse:
             .partitionBy(PARTITION_COLUMN, MERGE, "file_no")
             .parquet(f"{self.root}/{MERGED_FOLDER}/{name}")
         )
+        # The files of loads without a mark may be removed after this.
+        self._write_mark(stored, name, merge)
         replaced = numbered.select(PARTITION_COLUMN, LOAD).distinct().withColumn(MERGE, F.lit(merge))
         replaced.coalesce(1).write.mode("append").parquet(f"{self.root}/{REPLACED_FOLDER}/{name}")
 
@@ -205,38 +203,47 @@ class Warehouse:
     def append_numbered(self, df: DataFrame, name: str, pinned: bool = False, load: str | None = None) -> DataFrame:
         """Number rows after the table's largest id, append them, return them.
 
-        Each such append also records its row count and largest id in a
-        one-row mark, so the next load finds the largest id without reading
-        the id column of everything appended before.
+        Each such append also records its largest id in a one-row mark, so the
+        next load opens no stored file of an earlier one.
         """
+        load = load or f"load-{uuid.uuid4().hex}"
         rows = with_consecutive_ids(df, self.max_id(name, without=load), pinned=pinned)
-        self.append(rows, name, load)
-        mark = rows.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"))
-        self.write_load(mark, self._marks_path(name), load)
+        marks = self._marks(name)
+        if load in marks:
+            # The old mark would be believed if this run stopped before the new
+            # one, so it is raised first; until then the old rows count too.
+            self._write_mark(rows, name, load, marks[load])
+            self.append(rows, name, load)
+        else:
+            self.append(rows, name, load)
+            self._write_mark(rows, name, load)
         return rows
 
+    def _write_mark(self, rows: DataFrame, name: str, load: str, at_least: int | None = None) -> None:
+        largest = F.greatest(F.max("id"), F.lit(at_least).cast("bigint")).alias("max_id")
+        self.write_load(rows.agg(largest), self._marks_path(name), load)
+
+    def _marks(self, name: str) -> dict[str, int | None]:
+        """The largest id of each load (or merge) that left a mark."""
+        marks = read_or_none(self.spark, self._marks_path(name))
+        return {} if marks is None else dict(marks.select(F.col(LOAD).cast("string"), "max_id").collect())
+
     def max_id(self, name: str, without: str | None = None) -> int:
         """Largest id in a table (0 for an empty or missing table), apart from
         the load named ``without``.
 
         Returned as a value, not a lazy column, so rows numbered from it keep
         their ids after they have been appended to the same table.  The
-        read-only base is scanned once per warehouse object.  Appended rows
-        are covered by the marks when the marked row counts add up to the
-        appended row count (a count Parquet answers from file footers);
-        otherwise, as after a load that stopped between its data and its
-        mark, the appended ids are scanned.
+        read-only base is scanned once per warehouse object.  Of the appended
+        rows, only those of loads without a mark are read.
         """
         if name not in self._base_max:
             base = self.base.get(name)
             self._base_max[name] = 0 if base is None else (base.agg(F.max("id")).first()[0] or 0)
-        best = self._base_max[name]
-        appended = self.appended(name, without)
-        if appended is None:
-            return best
-        marks = self._loads(self._marks_path(name), F.lit(True) if without is None else F.col(LOAD) != without)
-        if marks is not None:
-            marked_rows, marked_max = marks.agg(F.sum("rows"), F.max("max_id")).first()
-            if marked_rows is not None and marked_rows == appended.count():
-                return max(best, marked_max or 0)
-        return max(best, appended.agg(F.max("id")).first()[0] or 0)
+        marks = self._marks(name)
+        found = [self._base_max[name], *(largest for load, largest in marks.items() if load != without)]
+        known = [*marks, without] if without else [*marks]
+        loads = read_or_none(self.spark, self.path(name), f"id bigint, {LOAD} string")
+        if loads is not None:
+            found.append(loads.where(~F.col(LOAD).isin(known)).agg(F.max("id")).first()[0])
+        return max(largest or 0 for largest in found)

@@ -1,8 +1,10 @@
 """Sinks, stored-table appends, ids and merges: round trips and load laws."""
 
 import tempfile
+from pathlib import Path
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from seclog import schemas as S
@@ -219,3 +221,28 @@ def test_largest_id_after_an_empty_append(spark):
     got = wh.append_numbered(batch, "t").select("id").toPandas()
     assert sorted(got["id"]) == [1, 2, 3, 4, 5]
     assert wh.max_id("t") == 5
+
+
+def test_numbering_opens_no_file_of_marked_loads(spark):
+    wh = Warehouse(spark, f"{_scratch()}/wh")
+    batch = spark.range(5).select(F.col("id").alias("v"), F.to_date(F.lit("2026-03-02")).alias("event_date"))
+    wh.append_numbered(batch, "t", load="load-a")
+    for file in Path(wh.path("t")).rglob("*.parquet"):
+        file.write_bytes(b"not a table any more")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    assert wh.max_id("t") == 5
+    assert wh.max_id("t", without="load-a") == 0
+
+
+def test_a_repeated_load_that_stops_midway_gives_no_id_twice(spark, monkeypatch):
+    wh = Warehouse(spark, f"{_scratch()}/wh")
+    batch = spark.range(5).select(F.col("id").alias("v"), F.to_date(F.lit("2026-03-02")).alias("event_date"))
+    wh.append_numbered(batch, "t", load="load-a")
+    with monkeypatch.context() as broken:
+        broken.setattr(wh, "append", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.append_numbered(batch.limit(2), "t", load="load-a")
+    wh.append_numbered(batch, "t", load="load-b")
+    wh.append_numbered(batch, "t", load="load-a")
+    ids = [r.id for r in wh.read("t").select("id").collect()]
+    assert len(set(ids)) == len(ids) == 10
