@@ -5,8 +5,9 @@ totals per address (count, first and last failure) and every successful
 login seen.  Eligibility of a success only grows (counts rise, the first
 failure only moves earlier), so each micro-batch emits exactly the pairs
 that became eligible in it: new successes that are eligible now, and older
-successes of addresses whose totals this batch changed that were not
-eligible before.  Only addresses touched by the batch are looked up.
+ones that were not eligible before.  Older ones can only change for addresses
+that passed the threshold in this batch, or are past it and turned out to have
+failed earlier; no others are looked up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seclog import schemas as S
+from seclog.functions.text import evaluate_once
 from seclog.operators.detect import BRUTE_FORCE_THRESHOLD
 from seclog.operators.parse import DEFAULT_YEAR, auth_events
 from seclog.streaming.common import (
@@ -45,15 +47,6 @@ _ALERTS = T.StructType(
 )
 
 
-# Successful logins are stored by a hash bucket of their address, so a batch
-# reads back only the buckets of the addresses it touched.
-SUCCESS_BUCKETS = 256
-
-
-def _bucket(col: str):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(SUCCESS_BUCKETS)).cast("int")
-
-
 def _eligible(time_col, n, first, threshold):
     return (F.col(n) > threshold) & (F.col(time_col) >= F.col(first))
 
@@ -84,54 +77,47 @@ class CompromiseAlerts:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = auth_events(batch, self.year).where(F.col("timestamp").isNotNull())
+        columns = ["source_ip", "action", "timestamp", "target_user"]
+        failed = F.col("action") == S.FAILED_LOGIN
+        success = F.col("action") == S.SUCCESSFUL_LOGIN
+        events = evaluate_once(auth_events(batch, self.year), [], {c: F.col(c) for c in columns})
         # Parsed once; every step below reads it.
-        wanted = F.col("action").isin(S.FAILED_LOGIN, S.SUCCESSFUL_LOGIN)
-        events = events.where(wanted).select("source_ip", "action", "timestamp", "target_user").checkpoint()
-        fails = (
-            events.where(F.col("action") == S.FAILED_LOGIN)
-            .groupBy("source_ip")
-            .agg(F.count(F.lit(1)).alias("bn"), F.min("timestamp").alias("bfirst"), F.max("timestamp").alias("blast"))
-        )
-        successes = events.where(F.col("action") == S.SUCCESSFUL_LOGIN).select(
-            "source_ip", F.col("timestamp").alias("success_time"), "target_user"
+        events = events.where((failed | success) & F.col("timestamp").isNotNull()).checkpoint()
+        touched = events.groupBy("source_ip").agg(
+            F.count_if(failed).alias("bn"),
+            F.min(F.when(failed, F.col("timestamp"))).alias("bfirst"),
+            F.max(F.when(failed, F.col("timestamp"))).alias("blast"),
         )
-        prior = self._totals(before=batch_id, only=fails.select("source_ip"))
-        before = prior.select(
+        before = self._totals(before=batch_id, only=touched.select("source_ip")).select(
             "source_ip", F.col("n").alias("pn"), F.col("first").alias("pfirst"), F.col("last").alias("plast")
         )
-        updated = fails.join(before, "source_ip", "left").select(
+        totals = touched.join(before, "source_ip", "left").select(
             "source_ip",
+            "bn",
             (F.col("bn") + F.coalesce("pn", F.lit(0))).alias("n"),
             F.least("bfirst", "pfirst").alias("first"),
             F.greatest("blast", "plast").alias("last"),
-            "pn",
+            F.coalesce("pn", F.lit(0)).alias("pn"),
             "pfirst",
         )
-        updated = updated.checkpoint(eager=True)
-        write_batch(updated.drop("pn", "pfirst"), self.failures_path, batch_id)
+        totals = totals.checkpoint()
+        write_batch(totals.where("bn > 0").select("source_ip", "n", "first", "last"), self.failures_path, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             compact(spark, self.failures_path, ["source_ip"], batch_id)
-        # One writer per bucket: at most one file per bucket and batch.
-        bucketed = successes.withColumn("ip_bucket", _bucket("source_ip")).repartition("ip_bucket")
-        write_batch(bucketed, self.successes_path, batch_id, ["ip_bucket"])
+        successes = events.where(success).select("source_ip", F.col("timestamp").alias("success_time"), "target_user")
+        # Few files a batch, as later batches list them all.
+        write_batch(successes.hint("rebalance"), self.successes_path, batch_id)
 
-        current = self._totals(only=successes.select("source_ip").distinct()).select("source_ip", "n", "first")
-        fresh = successes.join(current, "source_ip").where(_eligible("success_time", "n", "first", self.threshold))
+        eligible = _eligible("success_time", "n", "first", self.threshold)
+        alerts = successes.join(totals, "source_ip").where(eligible).select(*_ALERTS.names)
         old = read_batches(spark, self.successes_path, before=batch_id)
-        alerts = fresh.select("source_ip", "success_time", "target_user")
         if old is not None:
-            # At most SUCCESS_BUCKETS values, so they are safe to bring back.
-            touched = [r[0] for r in updated.select(_bucket("source_ip")).distinct().collect()]
-            old = old.where(F.col("ip_bucket").isin(touched))
-            was = (F.coalesce(F.col("pn"), F.lit(0)) > self.threshold) & (F.col("success_time") >= F.col("pfirst"))
-            newly = (
-                old.drop(BATCH, "ip_bucket")
-                .join(updated, "source_ip")
-                .where(_eligible("success_time", "n", "first", self.threshold) & ~F.coalesce(was, F.lit(False)))
-                .select("source_ip", "success_time", "target_user")
+            was_past = F.col("pn") > self.threshold
+            widened = totals.where((F.col("n") > self.threshold) & (~was_past | (F.col("first") < F.col("pfirst"))))
+            newly = old.join(widened, "source_ip").where(
+                eligible & ~(was_past & (F.col("success_time") >= F.col("pfirst")))
             )
-            alerts = alerts.unionByName(newly)
+            alerts = alerts.unionByName(newly.select(*_ALERTS.names))
         write_batch(alerts, self.alerts_path, batch_id)
 
     def run(self, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

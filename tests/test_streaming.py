@@ -115,6 +115,19 @@ def test_stream_compromise_alerts(spark, every):
     assert_same_rows(rows_of(got), expected)
 
 
+def test_alert_batches_leave_few_files(spark, tmp_path):
+    # Made-up logins from 300 addresses: later batches list every file of earlier ones.
+    rows = [
+        ("h1", "/var/log/auth.log", i, T0, f"Mar  2 01:00:00 h1 sshd[9]: Accepted password for ann from 10.0.{i // 100}.{i % 100} port 22 ssh2")
+        for i in range(300)
+    ]
+    landing, work = str(tmp_path / "landing"), tmp_path / "work"
+    spark.createDataFrame(rows, S.RAW_LINES).coalesce(1).write.parquet(landing)
+    alerts.run_compromise_alerts(spark, landing, str(work))
+    assert spark.read.parquet(str(work / "successes")).count() == 300
+    assert len(list((work / "successes").rglob("*.parquet"))) <= 8
+
+
 def test_windowed_brute_force(spark):
     df, got = _run_in_two_starts(spark, _auth_rows(), lambda l, w: jobs.run_windowed_brute_force(spark, l, w))
     got = sorted((r.source_ip, str(r.window_start), str(r.window_end), r.failed_attempts, r.distinct_users) for r in got.collect())
