@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seclog import schemas as S
+from seclog.functions.text import evaluate_once
 from seclog.operators.dedupe import new_auth_events, new_web_requests
 from seclog.operators.parse import BAD_TIME, DEFAULT_YEAR, NO_ACTION, NO_MATCH, auth_line_outcomes, web_line_outcomes
 from seclog.session import shared_dir
@@ -45,6 +46,11 @@ def _all_set(cols: list[str]) -> Column:
     return cond
 
 
+def _valid(batch: DataFrame, required: list[str], columns: list[str]) -> DataFrame:
+    """Rows with every required value; each column is parsed once, not again for the test."""
+    return evaluate_once(batch, [], {c: F.col(c) for c in columns}).where(_all_set(required))
+
+
 def stage_outcomes(outcomes: DataFrame, required: list[str]) -> DataFrame:
     """Set the reason a row cannot be stored; keep its raw line only then.
 
@@ -146,7 +152,7 @@ def append_batches(warehouse: Warehouse, web_batch: DataFrame, auth_batch: DataF
         (AUTH_TABLE, auth_batch, ["timestamp", "source_ip", "action"]),
     ):
         columns = S.WEB_COLUMNS if table == WEB_TABLE else S.AUTH_COLUMNS
-        valid = batch.where(_all_set(required)).select(*columns).withColumn("event_date", F.to_date("timestamp"))
+        valid = _valid(batch, required, columns).withColumn("event_date", F.to_date("timestamp"))
         before = warehouse.row_count(table)
         rows = warehouse.append_numbered(valid, table)
         appended = rows.count()
@@ -167,10 +173,10 @@ def _merge(warehouse: Warehouse, new_rows: DataFrame, table: str) -> DataFrame:
 
 def merge_auth_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Insert batch events whose content the stored auth table lacks; idempotent."""
-    valid = batch.where(_all_set(["timestamp", "source_ip", "action"]))
+    valid = _valid(batch, ["timestamp", "source_ip", "action"], S.AUTH_COLUMNS)
     stored = warehouse.read(AUTH_TABLE)
     if stored is None:
-        new = valid.select(*S.AUTH_COLUMNS).dropDuplicates().withColumn("event_date", F.to_date("timestamp"))
+        new = valid.dropDuplicates().withColumn("event_date", F.to_date("timestamp"))
     else:
         new = new_auth_events(valid, stored)
     return _merge(warehouse, new, AUTH_TABLE)
@@ -178,10 +184,10 @@ def merge_auth_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
 def merge_web_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Insert batch requests whose content the stored web table lacks; idempotent."""
-    valid = batch.where(_all_set(S.WEB_COLUMNS))
+    valid = _valid(batch, S.WEB_COLUMNS, S.WEB_COLUMNS)
     stored = warehouse.read(WEB_TABLE)
     if stored is None:
-        new = valid.select(*S.WEB_COLUMNS).dropDuplicates().withColumn("event_date", F.to_date("timestamp"))
+        new = valid.dropDuplicates().withColumn("event_date", F.to_date("timestamp"))
     else:
         new = new_web_requests(valid, stored)
     return _merge(warehouse, new, WEB_TABLE)

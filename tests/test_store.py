@@ -1,6 +1,7 @@
 """Sinks, stored-table appends, ids and merges: round trips and load laws."""
 
 import tempfile
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
@@ -246,3 +247,20 @@ def test_a_repeated_load_that_stops_midway_gives_no_id_twice(spark, monkeypatch)
     wh.append_numbered(batch, "t", load="load-a")
     ids = [r.id for r in wh.read("t").select("id").collect()]
     assert len(set(ids)) == len(ids) == 10
+
+
+def test_append_parses_each_value_once(spark, tmp_path):
+    # Made-up requests; the test for missing values must not parse the url again.
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def parse_url(url):
+        parsed.add(1)
+        return url
+
+    rows = [("10.0.0.1", datetime(2026, 3, 2), "GET", f"/{i}" if i else None, 200, 1) for i in range(20)]
+    web = spark.createDataFrame(rows, S.WEB_EVENTS).withColumn("url", parse_url("url"))
+    auth = spark.createDataFrame([], S.AUTH_EVENTS)
+    got = ingest.append_batches(Warehouse(spark, str(tmp_path)), web, auth).collect()
+    assert [tuple(r) for r in got] == [("web_requests", 0, 19, 19), ("auth_events", 0, 0, 0)]
+    assert parsed.value == 20
